@@ -17,3 +17,16 @@ price reports.  Every step is a plain function over DataFrames or Columns:
 """
 
 __version__ = "0.1.0"
+
+
+def ship_with_udfs() -> None:
+    """Pickle this package's functions by value inside Python UDFs.
+
+    Executors then run the page parser and other per-row helpers without the
+    package being installed on them.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
