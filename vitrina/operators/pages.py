@@ -19,7 +19,11 @@ from vitrina.functions.page_udf import page_digest
 from vitrina.functions.prices import digits_only
 from vitrina.functions.values import url_host
 
-LATEST_FIRST = [F.col("fetched_at").desc(), F.col("page_id").desc()]
+
+
+def latest_first() -> list[Column]:
+    """Order of fetches of one url, current first."""
+    return [F.col("fetched_at").desc(), F.col("page_id").desc()]
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def pick_current(fetches: DataFrame, with_fetch_count: bool = False) -> DataFram
     ``row_number() = 1`` over the url window lets Spark add a partial
     group limit before the shuffle, so refetches are dropped map-side.
     """
-    w = Window.partitionBy("url").orderBy(*LATEST_FIRST)
+    w = Window.partitionBy("url").orderBy(*latest_first())
     out = fetches.withColumn("_rn", F.row_number().over(w))
     if with_fetch_count:
         out = out.withColumn("fetches", F.count(F.lit(1)).over(Window.partitionBy("url")))
