@@ -33,8 +33,9 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     only a scan with fewer partitions than the default parallelism (a small
     file with one row group) is spread round-robin first.
     """
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)
     return pages
