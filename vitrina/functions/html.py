@@ -1,11 +1,12 @@
 """Reading catalogue pages: a small HTML tree builder and the page digest.
 
-This is the per-row helper behind the page-parsing UDF.  It builds an
-element tree with the standard library tokenizer and the browser rules that
-matter for catalogue markup: void elements, implied ends of ``p``, ``li``,
-``dd``/``dt`` and headings, raw-text ``script``/``style``, RCDATA
-``title``/``textarea``, comments that are not elements, and documents cut off
-mid-tag.  Class selectors match whole class tokens.
+This is the per-row helper behind the page-parsing UDF.  It tokenizes with
+one compiled regular expression and builds an element tree with the browser
+rules that matter for catalogue markup: void elements, implied ends of
+``p``, ``li``, ``dd``/``dt`` and headings, raw-text ``script``/``style``,
+escapable raw-text ``title``/``textarea``, comments and declarations that are
+not elements, and documents cut off mid-tag.  Class selectors match whole
+class tokens.
 
 ``digest_page`` reduces one page to the few values every job needs (titles,
 the next link, price texts and one small struct per product card), so the
@@ -16,11 +17,9 @@ from __future__ import annotations
 
 import re
 from html import unescape
-from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RCDATA = frozenset(("title", "textarea"))
 # Start tags that close an open <p>.
 CLOSES_P = frozenset((
     "address article aside blockquote center details dialog dir div dl fieldset figcaption "
@@ -35,9 +34,26 @@ LIST_SCOPE = SCOPE | {"ol", "ul"}
 HIDDEN = frozenset(("script", "style", "template", "noscript", "head"))
 # Elements rendered on a line of their own.
 BLOCK = CLOSES_P | {"br", "tr", "td", "th", "option"}
+# Elements whose content is text up to their own end tag; entities are
+# decoded in title and textarea but not in script and style.
+RAW_TEXT = frozenset(("script", "style"))
+ESCAPABLE_RAW_TEXT = frozenset(("title", "textarea"))
 
 _ASCII_WS = re.compile(r"[ \t\n\f\r]+")
 _CUT_TAG = re.compile(r"<[A-Za-z/!?][^>]*\Z")
+# One markup token: a comment (an unterminated one runs to the end), a
+# declaration or processing instruction, an end tag, or a start tag whose
+# attribute values may hold a quoted ">".
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<[!?][^>]*>?"
+    r"|</([A-Za-z][^\t\n\f\r />]*)[^>]*>"
+    r"|<([A-Za-z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S)
+_ATTR = re.compile(r"([^\t\n\f\r /=>][^\t\n\f\r /=>]*)(?:[\t\n\f\r ]*=[\t\n\f\r ]*"
+                   r"(\"[^\"]*\"|'[^']*'|[^\t\n\f\r >]+))?")
+_RAW_END = {tag: re.compile(r"</%s(?=[\t\n\f\r />]|\Z)" % tag, re.I)
+            for tag in RAW_TEXT | ESCAPABLE_RAW_TEXT}
 
 
 class Node:
@@ -97,15 +113,12 @@ class Node:
         return " ".join("".join(parts).split())
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
+    """Builds the element tree from start tags, end tags and text."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
-        self.rcdata = False
-
-    def _current(self) -> Node:
-        return self.stack[-1]
 
     def _open_in_scope(self, tag: str, scope=SCOPE) -> int:
         for i in range(len(self.stack) - 1, 0, -1):
@@ -116,56 +129,58 @@ class _TreeBuilder(HTMLParser):
                 return -1
         return -1
 
-    def _pop_to(self, index: int) -> None:
-        del self.stack[index:]
-
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attrs: dict) -> None:
         if tag in CLOSES_P:
             i = self._open_in_scope("p")
             if i > 0:
-                self._pop_to(i)
+                del self.stack[i:]
         if tag == "li":
             i = self._open_in_scope("li", LIST_SCOPE)
             if i > 0:
-                self._pop_to(i)
+                del self.stack[i:]
         elif tag in ("dd", "dt"):
             for name in ("dd", "dt"):
                 i = self._open_in_scope(name)
                 if i > 0:
-                    self._pop_to(i)
-        elif tag in HEADINGS and self._current().tag in HEADINGS:
+                    del self.stack[i:]
+        elif tag in HEADINGS and self.stack[-1].tag in HEADINGS:
             self.stack.pop()
         elif tag == "a":
             i = self._open_in_scope("a")
             if i > 0:
-                self._pop_to(i)
-        values: dict = {}
-        for name, value in attrs:
-            if name not in values:
-                values[name] = "" if value is None else value
-        node = Node(tag, values, self._current())
-        self._current().children.append(node)
+                del self.stack[i:]
+        node = Node(tag, attrs, self.stack[-1])
+        self.stack[-1].children.append(node)
         if tag not in VOID:
             self.stack.append(node)
-            if tag in RCDATA:
-                self.set_cdata_mode(tag)
-                self.rcdata = True
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
-        if self.rcdata:
-            self.rcdata = False
+    def end(self, tag: str) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
-                self._pop_to(i)
+                del self.stack[i:]
                 return
 
-    def handle_data(self, data):
-        if self.rcdata:
-            data = unescape(data)
-        self._current().children.append(data)
+    def text(self, data: str) -> None:
+        if data:
+            self.stack[-1].children.append(data)
+
+
+def _decode(text: str) -> str:
+    return unescape(text) if "&" in text else text
+
+
+def _attributes(raw: str) -> dict:
+    attrs: dict = {}
+    if not raw or raw.isspace():
+        return attrs
+    for name, value in _ATTR.findall(raw):
+        name = name.lower()
+        if name in attrs:
+            continue
+        if value[:1] in ("\"", "'"):
+            value = value[1:-1]
+        attrs[name] = _decode(value)
+    return attrs
 
 
 def parse_html(html: str) -> Node:
@@ -174,8 +189,27 @@ def parse_html(html: str) -> Node:
     if cut:
         html = html[:cut.start()]
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    pos, size = 0, len(html)
+    while pos < size:
+        m = _TOKEN.search(html, pos)
+        if m is None:
+            builder.text(_decode(html[pos:]))
+            break
+        if m.start() > pos:
+            builder.text(_decode(html[pos:m.start()]))
+        pos = m.end()
+        end_tag, start_tag = m.group(1), m.group(2)
+        if end_tag:
+            builder.end(end_tag.lower())
+        elif start_tag:
+            tag = start_tag.lower()
+            builder.start(tag, _attributes(m.group(3)))
+            if tag in _RAW_END:
+                close = _RAW_END[tag].search(html, pos)
+                stop = close.start() if close else size
+                body = html[pos:stop]
+                builder.text(body if tag in RAW_TEXT else _decode(body))
+                pos = stop
     return builder.root
 
 
@@ -222,9 +256,9 @@ def digest_page(url: str | None, html: str | None, container: str = "product_pod
     prices: list[str] = []
     cards: list[dict] = []
     for node in doc.iter():
-        classes = node.classes() if "class" in node.attrs else ()
-        if not classes:
+        if "class" not in node.attrs:
             continue
+        classes = node.classes()
         if container in classes:
             cards.append(read_card(node, len(cards)))
         if price in classes:

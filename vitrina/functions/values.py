@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode white space (no-break space included);
-# F.trim only removes ASCII spaces.
-EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
-# Runs of Unicode white space inside a text.
-WHITE_SPACE_RUN = r"(?U)\s+"
+# The Unicode White_Space characters, no-break spaces included: tab to
+# carriage return, space, next line, no-break space, ogham space mark, en
+# quad to hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 # The capture-time text form of the collections.
 CAPTURE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
@@ -30,8 +32,12 @@ def finite_or_null(c: Column | str) -> Column:
 
 
 def strip_unicode(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_of(c), EDGE_WHITE_SPACE, "")
+    """Remove leading and trailing Unicode white space.
+
+    ``trim`` with an explicit character set is a plain scan of both ends,
+    several times cheaper than a regular expression.
+    """
+    return F.trim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def utc_text(ts: Column | str) -> Column:
