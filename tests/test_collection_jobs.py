@@ -49,3 +49,8 @@ def test_job_matches_reference_sql(spark, sf, job, sql, ordered):
     got = rows_of_spark(job(spark, d))
     want = rows_of_duck(duck(d), sql)
     assert_same(got, want, ordered=ordered)
+
+
+def test_strict_price_fails_on_unreadable_values_even_when_counting(spark):
+    with pytest.raises(Exception, match="price does not convert"):
+        rj.price_strict(spark, data_dir("sf0.01")).count()

@@ -167,3 +167,21 @@ def test_built_fixture_expectations(spark, built):
 def test_strict_prices_fail_the_job(spark, built):
     with pytest.raises(Exception, match="price does not convert"):
         kj.catalog_prices_strict(spark, built).collect()
+    with pytest.raises(Exception, match="price does not convert"):
+        kj.catalog_prices_strict(spark, built).count()
+
+
+def test_strict_prices_on_clean_pages(spark, tmp_path):
+    folder = str(tmp_path)
+    S = "https://s.example/c/"
+    rows = [(1, S + "p1.html", 200, "text/html", T0, render([("One", "£1.50"), ("Two", " £007 ")], "p2.html"), None),
+            (2, S + "p2.html", 200, "text/html", T0, render([("Three", "-£3.00"), ("Four", "1e3")]), None)]
+    spark.createDataFrame(rows, "page_id BIGINT, url STRING, status INT, content_type STRING, "
+                          "fetched_at TIMESTAMP, html STRING, error STRING") \
+        .write.parquet(os.path.join(folder, "catalog_pages.parquet"))
+    spark.createDataFrame([(7, S + "p1.html", "c", "g", T0)],
+                          "job_id BIGINT, url STRING, categoria STRING, grupo STRING, added_at TIMESTAMP") \
+        .write.parquet(os.path.join(folder, "crawl_jobs.parquet"))
+    got = sorted(tuple(r) for r in kj.catalog_prices_strict(spark, folder).collect())
+    assert got == [(7, 1, 0, "One", 1.5, "Capturado via Selenium"), (7, 1, 1, "Two", 7.0, "Capturado via Selenium"),
+                   (7, 2, 0, "Three", -3.0, "Capturado via Selenium"), (7, 2, 1, "Four", 1000.0, "Capturado via Selenium")]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.page_udf import page_digest
 from vitrina.functions.prices import digits_only
 from vitrina.functions.values import url_host
+from vitrina.session import spread_small_input
 
 
 
@@ -26,27 +27,12 @@ def latest_first() -> list[Column]:
     return [F.col("fetched_at").desc(), F.col("page_id").desc()]
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Give the Python parser at least one task per core.
-
-    A large fetch log already scans as thousands of splits and is left alone;
-    only a scan with fewer partitions than the default parallelism (a small
-    file with one row group) is spread round-robin first.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def digest(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by its digest ``d`` plus ``has_html``.
 
     The parse runs once per fetch row in an Arrow-batched Python UDF.
     """
-    parsed = spread_for_parsing(pages).withColumn("d", page_digest("url", "html"))
+    parsed = spread_small_input(pages).withColumn("d", page_digest("url", "html"))
     return parsed.withColumn("has_html", F.col("html").isNotNull()).drop("html")
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.prices import parse_price, parse_price_strict
+from vitrina.functions.prices import parse_price
 from vitrina.functions.values import utc_text
 from vitrina.operators import crawl as ops
 from vitrina.operators.loading import LoadResult, load_tallied
+from vitrina.operators.records import with_strict_price
 from vitrina.operators.reports import market_report as rank_categories
 from vitrina.session import materialize, scratch_dir
 from vitrina.sources.collections import Store
@@ -51,9 +52,9 @@ def stop_at_first_bad_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_prices_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles with strictly parsed prices; fails on the first unreadable price."""
     kept = ops.until_first_bad(_crawled_cards(spark, data_dir))
-    return kept.select("job_id", "pagina", "card_pos", F.col("title").alias("identificador"),
-                       parse_price_strict("price_text").alias("valor"),
-                       F.lit(STRICT_METADATA).alias("metadata"))
+    priced = with_strict_price(kept, "price_text", "valor")
+    return priced.select("job_id", "pagina", "card_pos", F.col("title").alias("identificador"),
+                         "valor", F.lit(STRICT_METADATA).alias("metadata"))
 
 
 def catalog_records(cards: DataFrame) -> DataFrame:
