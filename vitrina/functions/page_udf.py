@@ -3,12 +3,14 @@
 ``page_digest(url, html)`` parses each page once in a Python worker and
 returns a compact struct (titles, next link, price texts, product cards).
 Jobs select what they need from it with native expressions; the HTML column
-can be dropped right after, before any shuffle.
+can be dropped right after, before any shuffle.  The UDF works on Arrow
+arrays directly, so the nested card structs are built by Arrow in one call
+per batch rather than through a pandas frame.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,21 +41,34 @@ DIGEST = T.StructType([
     T.StructField("cards", T.ArrayType(CARD)),
 ])
 
-_FIELDS = [f.name for f in DIGEST.fields]
-_EMPTY = dict.fromkeys(_FIELDS)
+_ARROW_DIGEST = pa.struct([
+    pa.field("title_static", pa.string()),
+    pa.field("title_text", pa.string()),
+    pa.field("next_href", pa.string()),
+    pa.field("next_url", pa.string()),
+    pa.field("has_next_link", pa.bool_()),
+    pa.field("price_texts", pa.list_(pa.string())),
+    pa.field("cards", pa.list_(pa.struct([
+        pa.field("card_pos", pa.int32()),
+        pa.field("card_class", pa.string()),
+        pa.field("has_h3", pa.bool_()),
+        pa.field("has_link", pa.bool_()),
+        pa.field("title", pa.string()),
+        pa.field("title_attr", pa.string()),
+        pa.field("name_text", pa.string()),
+        pa.field("price_text", pa.string()),
+    ]))),
+])
 
 
-def _digest_batch(urls: pd.Series, htmls: pd.Series) -> pd.DataFrame:
-    out = []
-    for url, html in zip(urls, htmls):
-        d = digest_page(url, html)
-        out.append(d if d is not None else _EMPTY)
-    return pd.DataFrame.from_records(out, columns=_FIELDS)
+def _digest_batch(urls: pa.Array, htmls: pa.Array) -> pa.Array:
+    digests = [digest_page(url, html) for url, html in zip(urls.to_pylist(), htmls.to_pylist())]
+    return pa.array(digests, type=_ARROW_DIGEST)
 
 
 # Marked non-deterministic so that filters Spark infers downstream (for
 # example from an explode of the cards) never make it parse a page twice.
-_page_digest_udf = F.pandas_udf(_digest_batch, DIGEST).asNondeterministic()
+_page_digest_udf = F.arrow_udf(_digest_batch, DIGEST).asNondeterministic()
 
 
 def page_digest(url: Column | str = "url", html: Column | str = "html") -> Column:

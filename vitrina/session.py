@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -22,9 +24,10 @@ def build_session(app_name: str = "vitrina", master: str | None = None,
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     On a cluster leave ``master`` unset and size
-    ``spark.sql.shuffle.partitions`` to the data; the defaults here only turn
-    on adaptive execution (partition coalescing, skew-join splitting) and
-    Arrow transfer for the Python page parser.
+    ``spark.sql.shuffle.partitions`` to the data; the defaults here turn on
+    adaptive execution (partition coalescing, skew-join splitting), Arrow
+    transfer for the Python page parser and the RocksDB state store, which
+    keeps streaming deduplication state on local disk.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -61,16 +64,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for frames reused by loops.
 
     Uses a reliable checkpoint in the shared checkpoint folder, so a lost
-    executor never forces the upstream parse to run again.  Without a
-    checkpoint folder the frame is persisted to memory and disk instead.
+    executor never forces the upstream parse to run again.  The frame is
+    persisted while the checkpoint is written: writing checkpoint files is a
+    second job over the frame, which then reads cached blocks instead of
+    computing the frame again.  Without a checkpoint folder the frame is only
+    persisted to memory and disk.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     if root:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
-        return df.checkpoint(eager=True)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = persisted.checkpoint(eager=True)
+        persisted.unpersist()
+        return stored
     persisted.count()
     return persisted
 
