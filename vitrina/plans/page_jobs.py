@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.functions.prices import digits_only
 from vitrina.operators import pages as ops
+from vitrina.operators.extract import Field, extract_with_selectors
 from vitrina.session import scratch_dir
 from vitrina.sources.csv_export import export_csv
 from vitrina.sources.tables import read_table
@@ -112,9 +114,25 @@ def refetch_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.refetch_price_changes(_fetch_log(spark, data_dir))
 
 
-def selectors_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name and digits-only value of every card, exported as CSV; returns the rows."""
-    rows = ops.named_values(_current(spark, data_dir))
+# Selector template of the generic name/value export.
+CONTAINER = ".product_pod"
+NAME_FIELD = Field(("h3",))
+VALUE_FIELD = Field((".price_color",))
+
+
+def selectors_to_csv(spark: SparkSession, data_dir: str, container: str = CONTAINER,
+                     name: Field = NAME_FIELD, value: Field = VALUE_FIELD) -> DataFrame:
+    """Name and digits-only value of every container, exported as CSV; returns the rows.
+
+    Works from selectors: each container of every current page gives a row
+    with the rendered name text and the digits of the rendered value text;
+    a container lacking either element is skipped.
+    """
+    current = ops.pick_current(_fetch_log(spark, data_dir).select("page_id", "url", "fetched_at", "html"))
+    found = extract_with_selectors(current.filter(F.col("html").isNotNull()), container,
+                                   {"variable_nombre": name, "value_text": value})
+    rows = found.filter(F.col("error").isNull()).select(
+        "variable_nombre", digits_only("value_text").alias("variable_valor"), F.lit(1.0).alias("status"))
     export_csv(rows, scratch_dir(spark, "selectors-csv"))
     return rows
 

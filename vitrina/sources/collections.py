@@ -39,6 +39,11 @@ class Store:
         return opts
 
 
+def from_records(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
+    """Records already in memory (a short list typed by hand) as a DataFrame."""
+    return spark.createDataFrame(rows, schema)
+
+
 def read_collection(spark: SparkSession, store: Store, name: str,
                     schema: T.StructType | None = None) -> DataFrame:
     """Load a whole collection; without ``schema`` every field is inferred.
