@@ -66,3 +66,38 @@ def test_hourly_captures_stream_counts_late_rows(spark, work):
     d = data_dir("sf0.01")
     got = sj.stream_hourly_captures(spark, d, work)
     assert_same(rows_of_spark(got), rows_of_duck(duck(d), sj.STREAM_HOURLY_CAPTURES_SQL))
+
+
+def _split_pages(spark, src_dir, folder, parts):
+    """Write a table as several files, to feed a stream in pieces."""
+    df = spark.read.parquet(os.path.join(src_dir, "catalog_pages.parquet")).orderBy("page_id")
+    rows = df.collect()
+    size = (len(rows) + parts - 1) // parts
+    paths = []
+    for i in range(parts):
+        chunk = spark.createDataFrame(rows[i * size:(i + 1) * size], df.schema)
+        path = os.path.join(folder, f"part-{i}")
+        chunk.write.parquet(path)
+        paths.append(path)
+    return paths
+
+
+def test_page_extract_stream_resumes_as_the_log_grows(spark, work):
+    d = data_dir("odd")
+    staged = _split_pages(spark, d, os.path.join(work, "staged"), 3)
+    live = os.path.join(work, "live", "catalog_pages.parquet")
+    os.makedirs(live)
+    out, ck = f"{work}/out", f"{work}/ck"
+    for i, path in enumerate(staged):
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(path, f), os.path.join(live, f"{i}-{f}"))
+        stream = st.page_records_stream(st.table_stream(spark, os.path.dirname(live), "catalog_pages"))
+        st.append_files(stream, out, ck).awaitTermination()
+    got = spark.read.parquet(out).select("page_id", "card_pos").collect()
+    assert len(got) == len(set(got))
+    want = 0
+    for page_id, url, html in duck(d).execute(
+            "SELECT page_id, url, html FROM catalog_pages WHERE html IS NOT NULL").fetchall():
+        want += len(digest_page(url, html)["cards"])
+    assert len(got) == want
