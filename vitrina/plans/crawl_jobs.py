@@ -38,28 +38,43 @@ def crawl_paginated(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAG
         "job_id", "pagina", "url", "page_id", "categoria", "grupo")
 
 
-def _crawled_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    jobs, links, parsed = _inputs(spark, data_dir)
-    return ops.crawl_cards(ops.crawl(jobs, links, MAX_PAGES), parsed)
+class Crawl:
+    """One parse of the pages and one crawl per distinct start url.
+
+    ``cards`` holds the cards each start url's crawl reaches (column
+    ``start``); ``for_jobs`` fans per-start rows out to the jobs.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES):
+        self.jobs, self.links, self.parsed = _inputs(spark, data_dir)
+        self.chain = ops.crawl_starts(ops.distinct_starts(self.jobs), self.links, max_pages)
+        self.cards = ops.crawl_cards(self.chain, self.parsed)
+
+    def for_jobs(self, per_start: DataFrame) -> DataFrame:
+        return ops.for_jobs(self.jobs, per_start)
+
+
+def _first_bad_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = Crawl(spark, data_dir)
+    return run.for_jobs(ops.until_first_bad(run.cards))
 
 
 def stop_at_first_bad_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = ops.until_first_bad(_crawled_cards(spark, data_dir))
+    kept = _first_bad_cut(spark, data_dir)
     return kept.select("job_id", "pagina", "card_pos", F.col("title").alias("item"),
                        F.col("price_text").alias("precio"))
 
 
 def catalog_prices_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles with strictly parsed prices; fails on the first unreadable price."""
-    kept = ops.until_first_bad(_crawled_cards(spark, data_dir))
-    priced = with_strict_price(kept, "price_text", "valor")
+    priced = with_strict_price(_first_bad_cut(spark, data_dir), "price_text", "valor")
     return priced.select("job_id", "pagina", "card_pos", F.col("title").alias("identificador"),
                          "valor", F.lit(STRICT_METADATA).alias("metadata"))
 
 
-def catalog_records(cards: DataFrame) -> DataFrame:
+def catalog_records(run: Crawl) -> DataFrame:
     """Tagged scrape records: crawl to the first bad card, lenient prices."""
-    kept = ops.until_first_bad(cards)
+    kept = run.for_jobs(ops.until_first_bad(run.cards))
     return (kept.select("job_id", "pagina", "card_pos", F.col("title").alias("identificador"),
                         F.col("price_text").alias("precio"),
                         parse_price("price_text").alias("valor"),
@@ -67,30 +82,32 @@ def catalog_records(cards: DataFrame) -> DataFrame:
             .withColumn("loaded", F.col("valor").isNotNull()))
 
 
-def category_records(cards: DataFrame) -> DataFrame:
+def category_records(run: Crawl) -> DataFrame:
     """Category records: bad cards skipped, tagged with the job and page number."""
-    return (ops.good_cards(cards)
-            .select("job_id", "pagina", "card_pos", F.col("title").alias("item"),
-                    F.col("price_text").alias("precio"),
-                    parse_price("price_text").alias("valor"), "categoria", "grupo",
-                    utc_text("fetched_at").alias("fecha_captura"))
+    good = ops.good_cards(run.cards).select(
+        "start", "pagina", "card_pos", F.col("title").alias("item"), F.col("price_text").alias("precio"),
+        parse_price("price_text").alias("valor"), utc_text("fetched_at").alias("fecha_captura"))
+    return (run.for_jobs(good)
+            .select("job_id", "pagina", "card_pos", "item", "precio", "valor", "categoria", "grupo",
+                    "fecha_captura")
             .withColumn("loaded", F.col("valor").isNotNull()))
 
 
-def load_catalog(cards: DataFrame, store: Store) -> tuple[DataFrame, LoadResult]:
+def load_catalog(run: Crawl, store: Store) -> tuple[DataFrame, LoadResult]:
     """Append accepted scrape records; rejects keep their raw price."""
-    records = materialize(catalog_records(cards))
+    records = materialize(catalog_records(run))
     result = load_tallied(records, store, "scrape_docs", SCRAPE_LOAD_FIELDS, rejects_store=store,
                           reject_fields=["job_id", "pagina", "card_pos", "identificador", "precio"])
     return records, result
 
 
-def load_category(cards: DataFrame, store: Store) -> tuple[DataFrame, LoadResult]:
+def load_category(run: Crawl, store: Store) -> tuple[DataFrame, LoadResult]:
     """Append accepted category records; skipped cards are logged with their page."""
-    records = materialize(category_records(cards))
-    skipped = cards.filter(~(F.col("has_link") & F.col("price_text").isNotNull()))
+    records = materialize(category_records(run))
+    skipped = run.for_jobs(run.cards.filter(~(F.col("has_link") & F.col("price_text").isNotNull()))
+                           .select("start", "pagina", "url", "page_id", "card_pos"))
     skipped.select("job_id", "pagina", "url", "page_id", "card_pos").write.mode("append") \
-        .parquet(f"{store.root}/skipped_cards" if store.root else scratch_dir(cards.sparkSession, "skipped"))
+        .parquet(f"{store.root}/skipped_cards" if store.root else scratch_dir(run.jobs.sparkSession, "skipped"))
     result = load_tallied(records, store, "book_docs", BOOK_LOAD_FIELDS, rejects_store=store,
                           reject_fields=["job_id", "pagina", "card_pos", "item", "precio"])
     return records, result
@@ -98,40 +115,44 @@ def load_category(cards: DataFrame, store: Store) -> tuple[DataFrame, LoadResult
 
 def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store("parquet", scratch_dir(spark, "catalog-load"))
-    records, _ = load_catalog(_crawled_cards(spark, data_dir), store)
+    records, _ = load_catalog(Crawl(spark, data_dir), store)
     return records
 
 
 def category_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store("parquet", scratch_dir(spark, "category-load"))
-    records, _ = load_category(_crawled_cards(spark, data_dir), store)
+    records, _ = load_category(Crawl(spark, data_dir), store)
     return records
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded and failed counts of a category load; skipped cards in neither."""
     store = Store("parquet", scratch_dir(spark, "category-load"))
-    _, result = load_category(_crawled_cards(spark, data_dir), store)
+    _, result = load_category(Crawl(spark, data_dir), store)
     return spark.createDataFrame([(result.succeeded, result.failed)], "succeeded BIGINT, failed BIGINT")
 
 
 def pages_to_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl and load every category, then rank the loaded records' categories."""
     store = Store("parquet", scratch_dir(spark, "category-load"))
-    records, _ = load_category(_crawled_cards(spark, data_dir), store)
+    records, _ = load_category(Crawl(spark, data_dir), store)
     return rank_categories(records.filter(F.col("loaded")))
 
 
 def job_crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per crawl job: pages, cards, records, loaded and rejected of its crawl."""
-    jobs, links, parsed = _inputs(spark, data_dir)
-    chain = ops.crawl(jobs, links, MAX_PAGES)
-    per_page = chain.groupBy("job_id").agg(F.count(F.lit(1)).alias("pages"),
-                                           F.sum("n_cards").alias("cards"))
-    recs = category_records(ops.crawl_cards(chain, parsed))
-    per_record = recs.groupBy("job_id").agg(F.count(F.lit(1)).alias("records"),
-                                            F.count_if(F.col("loaded")).alias("loaded"))
-    out = (jobs.select("job_id").join(per_page, "job_id", "left").join(per_record, "job_id", "left")
+    """Per crawl job: pages, cards, records, loaded and rejected of its crawl.
+
+    Tallies are taken once per start url and then given to each job.
+    """
+    run = Crawl(spark, data_dir)
+    per_page = run.chain.groupBy("start").agg(F.count(F.lit(1)).alias("pages"),
+                                              F.sum("n_cards").alias("cards"))
+    good = ops.good_cards(run.cards)
+    per_record = good.groupBy("start").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(parse_price("price_text").isNotNull()).alias("loaded"))
+    tallies = per_page.join(per_record, "start", "left")
+    out = (run.jobs.select("job_id", F.col("url").alias("start")).join(tallies, "start", "left")
            .na.fill(0, ["pages", "cards", "records", "loaded"]))
     return out.select("job_id", F.col("pages").cast("long"), F.col("cards").cast("long"),
                       F.col("records").cast("long"), F.col("loaded").cast("long"),
@@ -158,8 +179,15 @@ def chain_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored pages reachable from any crawl job, with least depth and job count."""
+    """Stored pages reachable from any crawl job, with least depth and job count.
+
+    Each job has one start url, so the distinct jobs reaching a page are the
+    sum, over the distinct start urls reaching it, of the jobs per start.
+    Counting jobs per start first keeps a start shared by many jobs from
+    multiplying the visited pages by its job count.
+    """
     jobs, visits, _ = _walk(spark, data_dir)
-    return (jobs.join(visits, "start")
+    per_start = jobs.groupBy("start").agg(F.countDistinct("job_id").alias("n_jobs"))
+    return (visits.join(per_start, "start")
             .groupBy("url").agg(F.min("step").cast("long").alias("depth"),
-                                F.countDistinct("job_id").alias("jobs")))
+                                F.sum("n_jobs").cast("long").alias("jobs")))
