@@ -92,7 +92,7 @@ def test_near_duplicates_equal_all_pairs(spark):
 def test_category_model_beats_majority_on_held_out_rows(spark):
     books_df = spark.read.parquet(data_dir("sf0.01") + "/book_docs.parquet")
     predictions, _ = titles.predict_categories(books_df)
-    acc = titles.holdout_accuracy(predictions, books_df).first()
+    acc = titles.holdout_accuracy(predictions).first()
     labels = books_df.select(titles.category_label().alias("l")).filter("l IS NOT NULL")
     majority = labels.groupBy("l").count().agg({"count": "max"}).first()[0] / labels.count()
     assert acc.accuracy >= 0.8 and acc.accuracy > majority

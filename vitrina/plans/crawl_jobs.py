@@ -161,7 +161,7 @@ def job_crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _walk(spark: SparkSession, data_dir: str):
     jobs = read_table(spark, data_dir, "crawl_jobs")
-    links, _ = ops.prepared_pages(read_table(spark, data_dir, "catalog_pages"))
+    links, _ = ops.prepared_pages(read_table(spark, data_dir, "catalog_pages"), with_cards=False)
     starts = jobs.select(F.col("url").alias("start")).distinct()
     visits, ends = ops.walk_chains(starts, links)
     return jobs.select("job_id", F.col("url").alias("start")), visits, ends
