@@ -54,3 +54,13 @@ def test_job_matches_reference_sql(spark, sf, job, sql, ordered):
 def test_strict_price_fails_on_unreadable_values_even_when_counting(spark):
     with pytest.raises(Exception, match="price does not convert"):
         rj.price_strict(spark, data_dir("sf0.01")).count()
+
+
+def test_previous_row_across_time_buckets(spark):
+    from vitrina.operators.sequences import with_previous
+    rows = [("a", "t1", 1, 10.0), ("a", "t1", 2, 11.0), ("a", "t2", 0, 12.0), ("a", "t4", 5, 13.0),
+            ("b", "t2", 3, 1.0), ("b", "t3", 1, 2.0), ("b", "t3", 2, 2.0)]
+    df = spark.createDataFrame(rows, "k STRING, t STRING, id INT, v DOUBLE")
+    got = {r.id if r.k == "a" else -r.id: r.prev_v
+           for r in with_previous(df, ["k"], "t", "id", ["v"]).collect()}
+    assert got == {1: None, 2: 10.0, 0: 11.0, 5: 12.0, -3: None, -1: 1.0, -2: 2.0}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.page_udf import page_digest
 from vitrina.functions.prices import digits_only
 from vitrina.functions.values import url_host
+from vitrina.operators.sequences import with_previous
 from vitrina.session import spread_small_input
 
 
@@ -161,24 +162,23 @@ def unfetched_jobs(jobs: DataFrame, fetch_log: DataFrame) -> DataFrame:
 def refetch_price_changes(fetch_log: DataFrame) -> DataFrame:
     """Cards whose price text changed between consecutive fetches of a page.
 
-    Every fetch with a body is parsed; fetches of a url are numbered by
-    (fetched_at, page_id), and the cards of fetch k are matched with those of
-    fetch k-1 by a title that occurs once on each page.  The match is an
-    equi-join on (url, fetch number, title): no pairing within a group.
+    Every fetch with a body is parsed once.  The previous fetch of each url
+    (by fetched_at, then page_id) comes from the narrow fetch columns through
+    ``with_previous``, so a url fetched very often is split by fetch time.
+    Cards match by a title that occurs once on each of the two pages: an
+    equi-join on (previous page_id, title), never a pairing within a group.
     """
-    parsed = digest(fetch_log.filter(F.col("html").isNotNull())
-                    .select("page_id", "url", "fetched_at", "html"))
-    seq = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    numbered = parsed.withColumn("n", F.row_number().over(seq))
-    cards = (numbered.select("url", "page_id", "n", F.explode("d.cards").alias("c"))
+    bodies = fetch_log.filter(F.col("html").isNotNull())
+    order = with_previous(bodies.select("url", "page_id", "fetched_at"), ["url"], "fetched_at",
+                          "page_id", ["page_id"]).filter(F.col("prev_page_id").isNotNull())
+    parsed = digest(bodies.select("page_id", "url", "html"))
+    cards = (parsed.select("page_id", F.explode("d.cards").alias("c"))
              .filter(F.col("c.title_attr").isNotNull() & F.col("c.price_text").isNotNull())
-             .select("url", "page_id", "n", F.col("c.title_attr").alias("title"),
-                     F.col("c.price_text").alias("price")))
-    unique = (cards.groupBy("url", "page_id", "n", "title")
+             .select("page_id", F.col("c.title_attr").alias("title"), F.col("c.price_text").alias("price")))
+    unique = (cards.groupBy("page_id", "title")
               .agg(F.count(F.lit(1)).alias("k"), F.first("price").alias("price"))
               .filter(F.col("k") == 1).drop("k"))
-    before = unique.select("url", (F.col("n") + 1).alias("n"), "title",
-                           F.col("price").alias("old_price"))
-    return (unique.join(before, ["url", "n", "title"])
+    before = unique.select(F.col("page_id").alias("prev_page_id"), "title", F.col("price").alias("old_price"))
+    return (order.join(unique, "page_id").join(before, ["prev_page_id", "title"])
             .filter(F.col("price") != F.col("old_price"))
             .select("url", "page_id", "title", "old_price", F.col("price").alias("new_price")))

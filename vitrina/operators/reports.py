@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.values import (capture_day, finite_or_null, is_finite,
                                       strip_unicode, week_start)
+from vitrina.operators.sequences import with_previous
 
 
 def project(df: DataFrame, *cols: str) -> DataFrame:
@@ -157,12 +158,16 @@ def latest_price(df: DataFrame) -> DataFrame:
 
 
 def price_changes(df: DataFrame) -> DataFrame:
-    """Every change of price between consecutive captures of a title."""
-    w = Window.partitionBy("item", "categoria").orderBy("fecha_captura", "doc_id")
-    return (_counted_titles(df)
-            .withColumn("old_valor", F.lag("valor").over(w))
-            .filter(F.col("old_valor").isNotNull() & (F.col("old_valor") != F.col("valor")))
-            .select("item", "categoria", "doc_id", "fecha_captura", "old_valor",
+    """Every change of price between consecutive captures of a title.
+
+    Captures are ordered by capture time, then document id.  The previous
+    capture comes from ``with_previous``, which splits a much-captured title
+    by capture time instead of sorting all its captures in one task.
+    """
+    counted = _counted_titles(df).select("item", "categoria", "doc_id", "fecha_captura", "valor")
+    ordered = with_previous(counted, ["item", "categoria"], "fecha_captura", "doc_id", ["valor"])
+    return (ordered.filter(F.col("prev_valor").isNotNull() & (F.col("prev_valor") != F.col("valor")))
+            .select("item", "categoria", "doc_id", "fecha_captura", F.col("prev_valor").alias("old_valor"),
                     F.col("valor").alias("new_valor")))
 
 
