@@ -37,17 +37,15 @@ def digest(pages: DataFrame) -> DataFrame:
     return parsed.withColumn("has_html", F.col("html").isNotNull()).drop("html")
 
 
-def pick_current(fetches: DataFrame, with_fetch_count: bool = False) -> DataFrame:
+def pick_current(fetches: DataFrame) -> DataFrame:
     """Keep the current row of every url (latest fetched_at, then page_id).
 
     ``row_number() = 1`` over the url window lets Spark add a partial
-    group limit before the shuffle, so refetches are dropped map-side.
+    group limit before the shuffle, so refetches are dropped map-side and a
+    url fetched very often still ships one row per input partition.
     """
     w = Window.partitionBy("url").orderBy(*latest_first())
-    out = fetches.withColumn("_rn", F.row_number().over(w))
-    if with_fetch_count:
-        out = out.withColumn("fetches", F.count(F.lit(1)).over(Window.partitionBy("url")))
-    return out.filter(F.col("_rn") == 1).drop("_rn")
+    return fetches.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def current_digests(pages: DataFrame) -> DataFrame:
@@ -57,8 +55,13 @@ def current_digests(pages: DataFrame) -> DataFrame:
 
 
 def current_versions(pages: DataFrame) -> DataFrame:
-    """Current row of every url, with the html, and how often it was fetched."""
-    return pick_current(pages, with_fetch_count=True)
+    """Current row of every url, with the html, and how often it was fetched.
+
+    The count is a partially aggregated ``groupBy``, joined to the current
+    rows, rather than a window count that would gather every fetch of a url.
+    """
+    counts = pages.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
+    return pick_current(pages).join(counts, "url")
 
 
 def cards_of(parsed: DataFrame, *keep: str) -> DataFrame:
