@@ -159,9 +159,7 @@ def test_built_fixture_expectations(spark, built):
                   if r.job_id == 1)
     assert kept == [(1, 1, 0), (1, 1, 1), (1, 2, 0)]
     dead = {(r.url, r.next_url) for r in pj.dead_next_links(spark, built).collect()}
-    assert dead == {("https://s.example/c/e1.html", "https://s.example/c/gone.html"),
-                    ("https://s.example/c/a3.html", "https://s.example/c/a4.html")} - {
-        ("https://s.example/c/a3.html", "https://s.example/c/a4.html")}
+    assert dead == {("https://s.example/c/e1.html", "https://s.example/c/gone.html")}
 
 
 def test_strict_prices_fail_the_job(spark, built):
