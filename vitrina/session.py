@@ -83,6 +83,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return persisted
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the default parallelism when
+    the setting is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return int(value)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Give a CPU-heavy stage at least one task per core.
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vitrina import ship_with_udfs
 from vitrina.functions.values import url_host
+from vitrina.session import shuffle_partitions
 
 ship_with_udfs()
 
@@ -64,7 +65,7 @@ def fetch_pages(urls: DataFrame, url_col: str = "url", user_agent: str = DEFAULT
                 timeout: float = 10.0, delay: float = 0.0, partitions: int | None = None) -> DataFrame:
     """Fetch every distinct url; one row per url with status, body and error."""
     distinct = urls.select(F.col(url_col).alias("url")).filter(F.col("url").isNotNull()).distinct()
-    n = partitions or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(urls.sparkSession)
     by_host = distinct.repartition(n, url_host("url")).sortWithinPartitions(url_host("url"))
 
     def run(batches):
