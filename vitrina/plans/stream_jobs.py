@@ -8,7 +8,6 @@ resumes from its checkpoint and only picks up new files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrina.session import scratch_dir
 from vitrina.streaming import streams as st
