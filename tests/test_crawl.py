@@ -183,3 +183,29 @@ def test_strict_prices_on_clean_pages(spark, tmp_path):
     got = sorted(tuple(r) for r in kj.catalog_prices_strict(spark, folder).collect())
     assert got == [(7, 1, 0, "One", 1.5, "Capturado via Selenium"), (7, 1, 1, "Two", 7.0, "Capturado via Selenium"),
                    (7, 2, 0, "Three", -3.0, "Capturado via Selenium"), (7, 2, 1, "Four", 1000.0, "Capturado via Selenium")]
+
+
+def test_loads_write_collection_rejects_and_skipped(spark, built, tmp_path):
+    from vitrina.sources.collections import Store, read_collection
+    jobs, cur = load_python(built)
+    cards = brute.crawl_cards(jobs, cur)
+    good = [c for c in cards if brute.good(c)]
+    ok = [c for c in good if brute.lenient(c["price_text"]) is not None]
+    store = Store("parquet", str(tmp_path / "store"))
+    run = kj.Crawl(spark, built)
+    _, result = kj.load_category(run, store)
+    assert (result.succeeded, result.failed) == (len(ok), len(good) - len(ok))
+    books = read_collection(spark, store, "book_docs")
+    assert books.columns == ["item", "valor", "categoria", "pagina", "grupo", "fecha_captura"]
+    assert books.count() == len(ok)
+    rejects = read_collection(spark, store, "book_docs_rejects").collect()
+    assert sorted(r.precio for r in rejects) == sorted(c["price_text"] for c in good
+                                                        if brute.lenient(c["price_text"]) is None)
+    skipped = spark.read.parquet(str(tmp_path / "store" / "skipped_cards")).count()
+    assert skipped == len(cards) - len(good)
+    kj.load_category(kj.Crawl(spark, built), store)
+    assert read_collection(spark, store, "book_docs").count() == 2 * len(ok)
+    _, scraped = kj.load_catalog(kj.Crawl(spark, built), store)
+    kept = brute.stop_at_first_bad(cards)
+    assert scraped.succeeded + scraped.failed == len(kept)
+    assert read_collection(spark, store, "scrape_docs").columns == ["identificador", "valor", "fecha_captura", "grupo"]
