@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.prices import digits_only
 from vitrina.operators import pages as ops
 from vitrina.operators.extract import Field, extract_with_selectors
-from vitrina.session import scratch_dir
+from vitrina.session import materialize, scratch_dir
 from vitrina.sources.csv_export import export_csv
 from vitrina.sources.tables import read_table
 
@@ -126,13 +126,19 @@ def selectors_to_csv(spark: SparkSession, data_dir: str, container: str = CONTAI
 
     Works from selectors: each container of every current page gives a row
     with the rendered name text and the digits of the rendered value text;
-    a container lacking either element is skipped.
+    a container lacking either element is skipped.  Pages are parsed where
+    they are scanned and the current versions kept by a semi-join on page
+    ids chosen from the narrow fetch columns, so the HTML is never shuffled.
+    The rows are stored once, then exported and returned from the stored
+    copy, so the pages are parsed a single time.
     """
-    current = ops.pick_current(_fetch_log(spark, data_dir).select("page_id", "url", "fetched_at", "html"))
-    found = extract_with_selectors(current.filter(F.col("html").isNotNull()), container,
-                                   {"variable_nombre": name, "value_text": value})
-    rows = found.filter(F.col("error").isNull()).select(
-        "variable_nombre", digits_only("value_text").alias("variable_valor"), F.lit(1.0).alias("status"))
+    log = _fetch_log(spark, data_dir)
+    current_ids = ops.pick_current(log.select("page_id", "url", "fetched_at")).select("page_id")
+    found = extract_with_selectors(log.filter(F.col("html").isNotNull()).select("page_id", "html"),
+                                   container, {"variable_nombre": name, "value_text": value},
+                                   keep=("page_id",))
+    rows = materialize(found.join(current_ids, "page_id", "left_semi").filter(F.col("error").isNull()).select(
+        "variable_nombre", digits_only("value_text").alias("variable_valor"), F.lit(1.0).alias("status")))
     export_csv(rows, scratch_dir(spark, "selectors-csv"))
     return rows
 
