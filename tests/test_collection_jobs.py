@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from vitrina.plans import collection_jobs as cj
@@ -64,3 +66,32 @@ def test_previous_row_across_time_buckets(spark):
     got = {r.id if r.k == "a" else -r.id: r.prev_v
            for r in with_previous(df, ["k"], "t", "id", ["v"]).collect()}
     assert got == {1: None, 2: 10.0, 0: 11.0, 5: 12.0, -3: None, -1: 1.0, -2: 2.0}
+
+
+def test_exact_percentiles_split_a_hot_group(spark):
+    import random
+
+    from vitrina.operators.quantiles import exact_percentiles
+    rng = random.Random(7)
+    rows = [("hot", float(rng.randint(0, 5000)) / 100) for _ in range(20000)]
+    rows += [("cold", v) for v in (1.0, 2.0, 2.0, 10.0)] + [(None, 3.0), (None, 5.0)] + [("one", 4.2)]
+    df = spark.createDataFrame(rows, "k STRING, v DOUBLE")
+    got = {r.k: (r.n, r.q1, r.median, r.q3)
+           for r in exact_percentiles(df, ["k"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}).collect()}
+
+    def interpolate(values, p):
+        values = sorted(values)
+        pos = p * (len(values) - 1)
+        lo = int(pos)
+        frac = pos - lo
+        hi = min(lo + 1, len(values) - 1)
+        return values[lo] if frac == 0 else (1 - frac) * values[lo] + frac * values[hi]
+
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    for k, values in groups.items():
+        n, q1, med, q3 = got[k]
+        assert n == len(values)
+        for have, p in ((q1, 0.25), (med, 0.5), (q3, 0.75)):
+            assert math.isclose(have, interpolate(values, p), rel_tol=1e-12), (k, p)

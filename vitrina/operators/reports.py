@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.values import (capture_day, finite_or_null, is_finite,
                                       strip_unicode, week_start)
+from vitrina.operators.quantiles import exact_percentiles
 from vitrina.operators.sequences import with_previous
 
 
@@ -123,12 +124,12 @@ def daily_counts(df: DataFrame) -> DataFrame:
 def price_median(df: DataFrame, key: str = "categoria") -> DataFrame:
     """Exact median of finite prices per group.
 
-    ``median`` is Spark's exact percentile; its buffer is a value -> count
-    map merged map-side, so memory follows the distinct prices of a group,
-    not its rows.
+    ``exact_percentiles`` ranks prices across range-partitioned tasks, so a
+    hot category is never gathered in one task.
     """
-    return (df.filter(is_finite("valor")).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("priced"), F.median("valor").alias("median")))
+    med = exact_percentiles(df.filter(is_finite("valor")).select(key, "valor"), [key], "valor",
+                            {"median": 0.5})
+    return med.select(key, F.col("n").alias("priced"), "median")
 
 
 def price_histogram(df: DataFrame, key: str = "categoria", width: int = 10) -> DataFrame:
@@ -184,15 +185,14 @@ def duplicate_loads(df: DataFrame, fields: list[str] = RECORD_FIELDS) -> DataFra
 def price_outliers(df: DataFrame, key: str = "categoria") -> DataFrame:
     """Records above q3 + 1.5 * (q3 - q1) of their group's finite prices.
 
-    Quartiles come from an exact per-group percentile (linear interpolation)
-    and are joined back null-safely; the quartile table has one row per
-    group, so adaptive execution broadcasts it once its size is known.
+    Quartiles come from ``exact_percentiles`` (linear interpolation) and are
+    joined back null-safely; the quartile table has one row per group, so
+    adaptive execution broadcasts it once its size is known.
     """
     priced = df.filter(is_finite("valor"))
-    quartiles = (priced.groupBy(key)
-                 .agg(F.percentile("valor", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    quartiles = (exact_percentiles(priced.select(key, "valor"), [key], "valor", {"q1": 0.25, "q3": 0.75})
                  .select(F.col(key).alias("_key"),
-                         (F.col("q")[1] + F.lit(1.5) * (F.col("q")[1] - F.col("q")[0])).alias("limit")))
+                         (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("limit")))
     return (priced.join(quartiles, priced[key].eqNullSafe(quartiles["_key"]))
             .filter(F.col("valor") > F.col("limit"))
             .select("doc_id", key, "valor", "limit"))
@@ -212,10 +212,14 @@ def stats_rollup(df: DataFrame) -> DataFrame:
 def weekly_prices(df: DataFrame) -> DataFrame:
     """Mean and exact median price per category and ISO week of capture."""
     day = capture_day("fecha_captura")
-    return (df.filter(is_finite("valor") & day.isNotNull())
-            .groupBy("categoria", week_start(day).alias("week_start"))
-            .agg(F.count(F.lit(1)).alias("records"), F.avg("valor").alias("mean_valor"),
-                 F.median("valor").alias("median_valor")))
+    counted = (df.filter(is_finite("valor") & day.isNotNull())
+               .select("categoria", week_start(day).alias("week_start"), "valor"))
+    means = counted.groupBy("categoria", "week_start").agg(
+        F.count(F.lit(1)).alias("records"), F.avg("valor").alias("mean_valor"))
+    medians = exact_percentiles(counted, ["categoria", "week_start"], "valor", {"median_valor": 0.5})
+    joined = means.join(medians.withColumnRenamed("categoria", "_c").withColumnRenamed("week_start", "_w"),
+                        means["categoria"].eqNullSafe(F.col("_c")) & (means["week_start"] == F.col("_w")))
+    return joined.select("categoria", "week_start", "records", "mean_valor", "median_valor")
 
 
 def title_key(c: str) -> F.Column:
