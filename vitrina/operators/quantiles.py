@@ -56,17 +56,19 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
                .withColumn("_hi", F.col("_off") + F.sum("_c").over(inside))
                .withColumn("_lo", F.col("_hi") - F.col("_c")))
 
-    picks = []
+    targets = []
     for name, p in probs.items():
         position = F.lit(p) * (F.col("n") - 1)
         first = F.floor(position) + 1                      # 1-based rank below the position
         second = F.least(first + 1, F.col("n"))            # and the one above it
         frac = position - F.floor(position)
         for part, rank in (("a", first), ("b", second)):
-            picks.append(covered.filter((F.col("_lo") < rank) & (rank <= F.col("_hi")))
-                         .select(*keys, "n", F.lit(name).alias("_name"), F.lit(part).alias("_part"),
-                                 frac.alias("_frac"), F.col(value).alias("_v")))
-    picked = reduce(DataFrame.unionByName, picks)
+            targets.append(F.struct(F.lit(name).alias("name"), F.lit(part).alias("part"),
+                                    frac.alias("frac"), rank.alias("rank")))
+    hits = F.filter(F.array(*targets), lambda t: (F.col("_lo") < t["rank"]) & (t["rank"] <= F.col("_hi")))
+    picked = (covered.select(*keys, "n", F.col(value).alias("_v"), F.explode(hits).alias("t"))
+              .select(*keys, "n", "_v", F.col("t.name").alias("_name"), F.col("t.part").alias("_part"),
+                      F.col("t.frac").alias("_frac")))
     values = (picked.groupBy(*keys, "n", "_name", "_frac")
               .agg(F.max(F.when(F.col("_part") == "a", F.col("_v"))).alias("_a"),
                    F.max(F.when(F.col("_part") == "b", F.col("_v"))).alias("_b"))
