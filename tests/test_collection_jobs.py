@@ -95,3 +95,15 @@ def test_exact_percentiles_split_a_hot_group(spark):
         assert n == len(values)
         for have, p in ((q1, 0.25), (med, 0.5), (q3, 0.75)):
             assert math.isclose(have, interpolate(values, p), rel_tol=1e-12), (k, p)
+
+
+def test_split_rejects_side_output_and_counts(spark, tmp_path):
+    d = data_dir("odd")
+    pending = spark.read.parquet(d + "/pending_records.parquet")
+    accepted, rejected, counts = rj.split_rejects_with_side_output(pending, str(tmp_path / "rejects"))
+    total = pending.count()
+    assert counts["accepted"] + counts["rejected"] == total
+    assert accepted.count() == counts["accepted"] and rejected.count() == counts["rejected"]
+    assert rejected.columns == ["rec_id", "titulo", "precio", "reason"]
+    want = rows_of_duck(duck(d), rj.PRICE_REJECTS_SQL)
+    assert sorted((r[0], r[2]) for r in want) == sorted((r.rec_id, r.precio) for r in rejected.collect())

@@ -108,3 +108,10 @@ def test_refetch_price_changes(spark, case):
             prev = unique
     got = set(map(tuple, pj.refetch_price_changes(spark, data_dir(sf)).collect()))
     assert got == want
+
+
+def test_skip_bad_cards_keeps_good_cards(spark, case):
+    sf, _, cur = case
+    want = Counter((u, c["card_pos"], c["title"], c["price_text"]) for u, p in cur.items() if p["d"]
+                   for c in p["d"]["cards"] if c["has_link"] and c["price_text"] is not None)
+    assert Counter(map(tuple, pj.skip_bad_cards(spark, data_dir(sf)).collect())) == want

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from vitrina.sources.collections import Store, append_collection
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class LoadResult:
     succeeded: int
@@ -40,6 +44,7 @@ def load_tallied(records: DataFrame, store: Store, name: str, fields: list[str],
         rejects_name = f"{name}_rejects"
         append_collection(records.filter(~F.col(loaded)).select(*(reject_fields or records.columns)),
                           rejects_store, rejects_name)
+    log.info("load into %s: %d succeeded, %d failed", name, metrics["succeeded"], metrics["failed"])
     return LoadResult(int(metrics["succeeded"]), int(metrics["failed"]),
                       store.location(name), rejects_store.location(rejects_name)
                       if rejects_name and rejects_store else None)

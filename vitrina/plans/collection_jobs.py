@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import reports
-from vitrina.session import scratch_dir
+from vitrina.session import export_dir
 from vitrina.sources.collections import as_documents, describe_schema, union_loads
 from vitrina.sources.csv_export import export_csv
 from vitrina.sources.tables import read_table
@@ -139,8 +139,8 @@ def cross_collection_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the book collection as CSV under the shared scratch folder."""
-    path = scratch_dir(spark, "books-csv")
+    """Export the book collection as CSV; a rerun overwrites the previous export."""
+    path = export_dir(spark, "book_docs_csv")
     written, rows = export_csv(_books(spark, data_dir), path)
     return spark.createDataFrame([(written, rows)], "written BOOLEAN, rows BIGINT")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.prices import digits_only
 from vitrina.operators import pages as ops
 from vitrina.operators.extract import Field, extract_with_selectors
-from vitrina.session import materialize, scratch_dir
+from vitrina.session import export_dir, materialize, scratch_dir
 from vitrina.sources.csv_export import export_csv
 from vitrina.sources.tables import read_table
 
@@ -58,7 +58,14 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_bad_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    cards = ops.cards_of(_current(spark, data_dir), "url")
+    """Records of good cards; bad cards go to a side table with their page.
+
+    The cards are stored once, so writing the side table and reading the
+    records parse each page a single time.
+    """
+    cards = materialize(ops.cards_of(_current(spark, data_dir), "url"))
+    skipped = cards.filter(~ops.is_good_card()).select("url", "card_pos")
+    skipped.write.mode("overwrite").parquet(scratch_dir(spark, "skipped-cards"))
     return (cards.filter(ops.is_good_card())
             .select("url", "card_pos", F.col("title").alias("item"), F.col("price_text").alias("precio")))
 
@@ -139,7 +146,7 @@ def selectors_to_csv(spark: SparkSession, data_dir: str, container: str = CONTAI
                                    keep=("page_id",))
     rows = materialize(found.join(current_ids, "page_id", "left_semi").filter(F.col("error").isNull()).select(
         "variable_nombre", digits_only("value_text").alias("variable_valor"), F.lit(1.0).alias("status")))
-    export_csv(rows, scratch_dir(spark, "selectors-csv"))
+    export_csv(rows, export_dir(spark, "selectors_csv"))
     return rows
 
 

@@ -60,6 +60,18 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/vitrina/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def export_dir(spark: SparkSession, name: str) -> str:
+    """A stable folder under the shared checkpoint folder for a named export.
+
+    Unlike ``scratch_dir`` the path is the same on every run, so a rerun
+    overwrites the previous export.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        raise ValueError("spark.checkpoint.dir is not set; exports need a shared folder")
+    return f"{root}/vitrina/exports/{name}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for frames reused by loops.
 
