@@ -165,13 +165,18 @@ def unfetched_jobs(jobs: DataFrame, fetch_log: DataFrame) -> DataFrame:
 def refetch_price_changes(fetch_log: DataFrame) -> DataFrame:
     """Cards whose price text changed between consecutive fetches of a page.
 
-    Every fetch with a body is parsed once.  The previous fetch of each url
+    Only fetches of urls fetched (with a body) at least twice are parsed,
+    each once; the set of such urls comes from the narrow fetch columns.
+    The previous fetch of each url
     (by fetched_at, then page_id) comes from the narrow fetch columns through
     ``with_previous``, so a url fetched very often is split by fetch time.
     Cards match by a title that occurs once on each of the two pages: an
     equi-join on (previous page_id, title), never a pairing within a group.
     """
-    bodies = fetch_log.filter(F.col("html").isNotNull())
+    with_body = fetch_log.filter(F.col("html").isNotNull())
+    refetched = (with_body.groupBy("url").agg(F.count(F.lit(1)).alias("_n"))
+                 .filter(F.col("_n") >= 2).select("url"))
+    bodies = with_body.join(refetched, "url", "left_semi")
     order = with_previous(bodies.select("url", "page_id", "fetched_at"), ["url"], "fetched_at",
                           "page_id", ["page_id"]).filter(F.col("prev_page_id").isNotNull())
     parsed = digest(bodies.select("page_id", "url", "html"))
