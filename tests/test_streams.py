@@ -101,3 +101,24 @@ def test_page_extract_stream_resumes_as_the_log_grows(spark, work):
             "SELECT page_id, url, html FROM catalog_pages WHERE html IS NOT NULL").fetchall():
         want += len(digest_page(url, html)["cards"])
     assert len(got) == want
+
+
+def test_records_load_stream_over_a_growing_folder(spark, work):
+    d = data_dir("odd")
+    src = spark.read.parquet(os.path.join(d, "pending_records.parquet"))
+    staged = os.path.join(work, "staged")
+    src.repartition(3).write.parquet(staged)
+    parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    live = os.path.join(work, "live", "pending_records.parquet")
+    os.makedirs(live)
+    run = os.path.join(work, "run")
+    for part in parts:
+        os.link(os.path.join(staged, part), os.path.join(live, part))
+        sj.stream_records_load(spark, os.path.dirname(live), run)
+    want = rows_of_duck(duck(d), rj.RECORDS_LOAD_SQL)
+    got = spark.read.parquet(f"{run}/records")
+    assert_same(rows_of_spark(got.select("rec_id", "item", "precio", "valor", "categoria", "grupo",
+                                         "fecha_captura", "loaded")), want)
+    assert spark.read.parquet(f"{run}/collection/book_docs").count() == sum(1 for r in want if r[-1])
+    tallies = st.latest_snapshot(spark, f"{run}/tallies").first()
+    assert (tallies.succeeded, tallies.failed) == (sum(1 for r in want if r[-1]), sum(1 for r in want if not r[-1]))
