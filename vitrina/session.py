@@ -46,18 +46,25 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return current.rstrip("/") if current else None
 
 
+def output_root(spark: SparkSession) -> str:
+    """Shared folder for job outputs: the checkpoint folder, else the warehouse.
+
+    Both are cluster-wide locations; without either a writing job fails
+    rather than use a folder local to one machine.
+    """
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a shared folder for job outputs")
+    return root.rstrip("/")
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for job outputs.
 
     Loads, exports and streams write their tables and progress logs here.
     The folder name is unique per call, so reruns never collide.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a "
-            "shared folder for them")
-    return f"{root}/vitrina/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{output_root(spark)}/vitrina/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def export_dir(spark: SparkSession, name: str) -> str:
@@ -66,10 +73,7 @@ def export_dir(spark: SparkSession, name: str) -> str:
     Unlike ``scratch_dir`` the path is the same on every run, so a rerun
     overwrites the previous export.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; exports need a shared folder")
-    return f"{root}/vitrina/exports/{name}"
+    return f"{output_root(spark)}/vitrina/exports/{name}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
