@@ -47,14 +47,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs: the checkpoint folder, else the warehouse.
+    """Shared folder for job outputs: the one named for checkpoints.
 
-    Both are cluster-wide locations; without either a writing job fails
-    rather than use a folder local to one machine.
+    Without it, a session on one machine uses its warehouse folder.  On a
+    cluster no other folder is sure to be shared, so the job fails instead of
+    writing to each machine's own disk.
     """
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    root = checkpoint_root(spark)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = spark.conf.get("spark.sql.warehouse.dir")
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder for job outputs")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
