@@ -18,7 +18,7 @@ from vitrina.llm.stored import store
 
 MAX_REPEATS = 3
 #: Documents of a slice of the order; running totals sum slices first.
-SLICE_ROWS = 10_000
+SLICE_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
