@@ -172,7 +172,7 @@ def labelled_pages(count: int, seed: int = 7) -> list[tuple[str, list[int]]]:
         if random.random() < 0.8:
             labels.append(1)
             title = f"<h1>{text(10)}</h1>"
-            parts.append(f"<header>{title}</header>" if random.random() < 0.15 else title)
+            parts.append(f"<header>{title}</header>" if random.random() < 0.05 else title)
         for _ in range(random.randint(1, 9)):
             if random.random() < 0.25:
                 parts.append(surrounding(labels))

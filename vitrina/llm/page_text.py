@@ -7,6 +7,7 @@ chain adds how likely neighbours share a label.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -48,12 +49,14 @@ def _expected(evidence: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.n
 
 def fit_chain(pages: list[tuple[str, list[int]]], rounds: int = 12, rate: float = 0.3, decay: float = 1e-4) -> Chain:
     """Raise the likelihood of the labels by gradient steps, page by page, each
-    weight's step shrinking with the gradients it has seen."""
+    weight's step shrinking with the gradients it has seen.  Features of one or
+    two pages are left out."""
     parsed = [(page_blocks(html), np.array(labels)) for html, labels in pages]
-    names = {name: i for i, name in enumerate(sorted({f for blocks, _ in parsed for block in blocks for f in block.features}))}
+    spread = Counter(f for blocks, _ in parsed for f in {f for block in blocks for f in block.features})
+    names = {name: i for i, name in enumerate(sorted(name for name, pages_with in spread.items() if pages_with > 2))}
     weights, seen = np.zeros(len(names)), np.full(len(names), 1e-2)
     pairs, pairs_seen = np.zeros((2, 2)), np.full((2, 2), 1e-2)
-    rows = [([np.array([names[f] for f in block.features]) for block in blocks], labels) for blocks, labels in parsed if blocks]
+    rows = [([np.array([names[f] for f in block.features if f in names], int) for block in blocks], labels) for blocks, labels in parsed if blocks]
     for _ in range(rounds):
         for features, labels in rows:
             chance, steps = _expected(np.array([weights[f].sum() for f in features]), pairs)
