@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from vitrina.llm.stored import store
 
 Shards = dict[int, str]
+#: Rows held in a worker for one summary.
+SUMMARY_ROWS = 500_000
 
 
 def local_path(path: str) -> str:
@@ -30,7 +32,7 @@ def write_arrays(rows: DataFrame, kinds: dict[str, str], folder: str,
 
     Rows must lie together by ``shard`` and be sorted in it.  ``kinds`` gives
     each column's numpy type.  Files grow batch by batch, so a shard may exceed
-    memory.  Returns the path stem of each shard and, of every few million
+    memory.  Returns the path stem of each shard and, of every SUMMARY_ROWS
     rows, what ``summary`` makes of them.  A repeated task writes new files.
     """
     names = ["shard", *kinds]
@@ -65,7 +67,7 @@ def write_arrays(rows: DataFrame, kinds: dict[str, str], folder: str,
             if summary:
                 held.append({name: columns[name] for name in kinds})
                 count += batch.num_rows
-                if count > 2_000_000:
+                if count > SUMMARY_ROWS:
                     yield told(None, None, summary(_joined(held)))
                     held, count = [], 0
         for file in files.values():

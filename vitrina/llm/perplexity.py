@@ -23,7 +23,7 @@ from vitrina.session import scratch_dir, shuffle_partitions
 #: The token that ends a text; as context it also stands for the start.
 END = 1
 #: Tokens counted in a worker before it hands its counts on.
-FLUSH_TOKENS = 3_000_000
+FLUSH_TOKENS = 1_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -78,7 +78,7 @@ def _summed(kept: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 
 def _counted(texts: DataFrame, keys_of, columns_of, schema: str) -> DataFrame:
-    """Count keys per few million tokens in the workers, before any shuffle."""
+    """Count keys per FLUSH_TOKENS tokens in the workers, before any shuffle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
         for batch in pieces(batches, "text"):
