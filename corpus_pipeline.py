@@ -49,7 +49,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     a doc_id.
     """
     chosen = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("repeats"))
-    return docs.join(chosen.groupBy("doc_id").agg(F.max("repeats").alias("repeats")), "doc_id").select(*docs.columns, "repeats")
+    return docs.drop("repeats").join(chosen.groupBy("doc_id").agg(F.max("repeats").alias("repeats")), "doc_id").select(*docs.drop("repeats").columns, "repeats")
 
 
 STAGES = [
