@@ -29,13 +29,19 @@ def _compressors(dictionaries: tuple[bytes, bytes]) -> list[zstandard.ZstdCompre
 
 
 def _measures(texts: list[str | None], dictionaries: tuple[bytes, bytes]) -> np.ndarray:
-    """Per text: size difference over size sum, log ratio, log length and
-    their products, which let the calibration weigh short and repetitive text."""
+    """Per text: size difference over size sum, log ratio and log length."""
     good, bad = _compressors(dictionaries)
     sizes = np.array([(len(good.compress(data)), len(bad.compress(data)), len(data) + 1)
                       for data in ((text or "").encode() for text in texts)], float).reshape(-1, 3)
     both = sizes[:, 0] + sizes[:, 1]
-    x = np.stack([(sizes[:, 1] - sizes[:, 0]) / both, np.log(both / sizes[:, 2] / 2), np.log(sizes[:, 2])], 1)
+    return np.stack([(sizes[:, 1] - sizes[:, 0]) / both, np.log(both / sizes[:, 2] / 2), np.log(sizes[:, 2])], 1)
+
+
+def _products(x: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Measures with their products, which let the calibration weigh short and
+    repetitive text.  Measures beyond those calibrated on count as the nearest:
+    a text that a dictionary holds whole would else be judged by extrapolation."""
+    x = np.clip(x, least, most)
     return np.concatenate([x, x**2, x[:, [0]] * x[:, 1:], x[:, [1]] * x[:, 2:]], 1)
 
 
@@ -67,13 +73,15 @@ def fit_quality(sample: list[tuple[int, str]]) -> Callable[[Column], Column]:
     dictionaries = tuple(_dictionary(texts[::2]) for texts in (good, bad))
     x = _measures(good[1::2] + bad[1::2], dictionaries)
     y = np.repeat([1.0, 0.0], [len(good[1::2]), len(bad[1::2])])
+    bounds = x.min(0), x.max(0)
+    x = _products(x, *bounds)
     centre, spread = x.mean(0), x.std(0) + 1e-9
     weights = _calibrate((x - centre) / spread, y)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            z = (_measures(texts.tolist(), dictionaries) - centre) / spread
+            z = (_products(_measures(texts.tolist(), dictionaries), *bounds) - centre) / spread
             yield pd.Series(_logistic(weights[0] + z @ weights[1:]))
     return score
 
