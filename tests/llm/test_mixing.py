@@ -37,10 +37,10 @@ def test_shares_come_near_targets_and_reruns_agree(spark):
 
 
 def test_pipeline_on_small_tables(spark, tmp_path):
-    copied, leaked = prose(50, 80), prose(60, 40)
+    copied, leaked = prose(1050, 80), prose(1060, 40)
     # Made-up junk: every word carries symbols.
     rows = [(i, prose(i, 90) if i % 4 else prose(i, 90).replace(" ", "$$$ "), "aa", f"s{i % 3}") for i in range(400)]
-    rows += [(500, copied, "aa", "s0"), (501, copied + " end", "aa", "s1"), (502, f"{prose(61, 60)} {leaked}", "aa", "s0"), (503, None, None, None)]
+    rows += [(500, copied, "aa", "s0"), (501, copied + " end", "aa", "s1"), (502, f"{prose(1061, 60)} {leaked}", "aa", "s0"), (503, None, None, None)]
     spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(400)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, leaked)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
