@@ -1,5 +1,7 @@
 """The page parser on small hand-written pages, including broken markup."""
 
+import pytest
+
 from vitrina.functions.html import digest_page, parse_html, resolve
 
 BASE = "https://shop.example/cat/a/page-2.html"
@@ -93,3 +95,17 @@ def test_null_body_has_no_digest():
     assert digest_page(BASE, None) is None
     root = parse_html("")
     assert root.children == []
+
+
+@pytest.mark.parametrize("markup, href", [
+    ('<a href="p2.html?p=2&region=3">', "p2.html?p=2&region=3"),
+    ('<a href="a?x=1&amp;copy=2&copyx&lt">', "a?x=1&copy=2&copyx<"),
+    ("<a title=Bob's href=q.html>", "q.html"),
+])
+def test_links_survive_bare_references_and_apostrophes(markup, href):
+    assert parse_html(f"{markup}next</a>").find("a").attrs["href"] == href
+
+
+def test_a_cut_tag_of_any_length_is_dropped():
+    doc = parse_html('<p class="price_color">£5.00<a title="' + "x" * 5000)
+    assert doc.find(cls="price_color").rendered_text() == "£5.00"

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from html.entities import html5
 from urllib.parse import urljoin
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,15 +41,16 @@ RAW_TEXT = frozenset(("script", "style"))
 ESCAPABLE_RAW_TEXT = frozenset(("title", "textarea"))
 
 _ASCII_WS = re.compile(r"[ \t\n\f\r]+")
-_CUT_TAG = re.compile(r"<[A-Za-z/!?][^>]*\Z")
 # One markup token: a comment (an unterminated one runs to the end), a
-# declaration or processing instruction, an end tag, or a start tag whose
-# attribute values may hold a quoted ">".
+# declaration or processing instruction, an end tag, a start tag whose
+# attribute values may hold a quoted ">" (a quote opens only after "="), or a
+# tag that the end of the document cuts off, however long.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<[!?][^>]*>?"
     r"|</([A-Za-z][^\t\n\f\r />]*)[^>]*>"
-    r"|<([A-Za-z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<([A-Za-z][^\t\n\f\r />]*)((?:[^>=]|=[\t\n\f\r ]*(?:\"[^\"]*\"|'[^']*')?)*+)>"
+    r"|</?[A-Za-z][^>]*\Z",
     re.S)
 _ATTR = re.compile(r"([^\t\n\f\r /=>][^\t\n\f\r /=>]*)(?:[\t\n\f\r ]*=[\t\n\f\r ]*"
                    r"(\"[^\"]*\"|'[^']*'|[^\t\n\f\r >]+))?")
@@ -169,6 +171,21 @@ def _decode(text: str) -> str:
     return unescape(text) if "&" in text else text
 
 
+# In attribute values a named reference without ";" stays as written if "=", a
+# letter or a digit follows: "?p=2&region=3" holds no registered sign.
+_BARE_REFERENCE = re.compile(r"&(?P<name>[A-Za-z][A-Za-z0-9]*)(?![A-Za-z0-9;])")
+
+
+def _decode_attribute(value: str) -> str:
+    if "&" not in value:
+        return value
+
+    def kept(found: re.Match) -> str:
+        followed = value[found.end():found.end() + 1] == "="
+        return f"&amp;{found['name']}" if followed or found["name"] not in html5 else found[0]
+    return unescape(_BARE_REFERENCE.sub(kept, value))
+
+
 def _attributes(raw: str) -> dict:
     attrs: dict = {}
     if not raw or raw.isspace():
@@ -179,15 +196,12 @@ def _attributes(raw: str) -> dict:
             continue
         if value[:1] in ("\"", "'"):
             value = value[1:-1]
-        attrs[name] = _decode(value)
+        attrs[name] = _decode_attribute(value)
     return attrs
 
 
 def parse_html(html: str) -> Node:
     """Parse a document as far as it goes and return the document node."""
-    cut = _CUT_TAG.search(html, max(0, len(html) - 4096))
-    if cut:
-        html = html[:cut.start()]
     builder = _TreeBuilder()
     pos, size = 0, len(html)
     while pos < size:

@@ -19,7 +19,6 @@ from vitrina.functions.page_udf import page_digest
 from vitrina.functions.prices import digits_only
 from vitrina.functions.values import url_host
 from vitrina.operators.sequences import with_previous
-from vitrina.session import spread_small_input
 
 
 
@@ -33,7 +32,7 @@ def digest(pages: DataFrame) -> DataFrame:
 
     The parse runs once per fetch row in an Arrow-batched Python UDF.
     """
-    parsed = spread_small_input(pages).withColumn("d", page_digest("url", "html"))
+    parsed = pages.withColumn("d", page_digest("url", "html"))
     return parsed.withColumn("has_html", F.col("html").isNotNull()).drop("html")
 
 

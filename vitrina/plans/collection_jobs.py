@@ -29,7 +29,7 @@ def collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book collection's fields as read, with types; all nullable."""
-    return describe_schema(spark.read.parquet(f"{data_dir.rstrip('/')}/book_docs.parquet"))
+    return describe_schema(spark.read.option("mergeSchema", "true").parquet(f"{data_dir.rstrip('/')}/book_docs.parquet"))
 
 
 def collection_find_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from vitrina.operators import crawl as ops
 from vitrina.operators.loading import LoadResult, load_tallied
 from vitrina.operators.records import with_strict_price
 from vitrina.operators.reports import market_report as rank_categories
+from vitrina.operators.chains import PageGraph
 from vitrina.session import materialize, scratch_dir
 from vitrina.sources.collections import Store
 from vitrina.sources.tables import read_table
@@ -160,35 +161,26 @@ def job_crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("records") - F.col("loaded")).cast("long").alias("rejected"))
 
 
-def _walk(spark: SparkSession, data_dir: str):
-    jobs = read_table(spark, data_dir, "crawl_jobs")
+def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PageGraph]:
+    jobs = read_table(spark, data_dir, "crawl_jobs").select("job_id", F.col("url").alias("start"))
     links, _ = ops.prepared_pages(read_table(spark, data_dir, "catalog_pages"), with_cards=False)
-    starts = jobs.select(F.col("url").alias("start")).distinct()
-    visits, ends = ops.walk_chains(starts, links)
-    return jobs.select("job_id", F.col("url").alias("start")), visits, ends
+    return jobs, PageGraph(links)
 
 
 def chain_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    jobs, _, ends = _walk(spark, data_dir)
-    return jobs.join(ends, "start").select("job_id", "chain_pages", "ends")
+    """Length and end of each job's chain, followed without a page limit."""
+    jobs, graph = _graph(spark, data_dir)
+    return jobs.join(graph.chain_ends(jobs.select("start").distinct()), "start").select("job_id", "chain_pages", "ends")
 
 
 def chain_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    jobs, _, ends = _walk(spark, data_dir)
-    return (jobs.join(ends.filter(F.col("ends") == "cycle"), "start")
-            .select("job_id", "cycle_url", "cycle_length"))
+    """Jobs whose chain runs into a cycle, where it enters and how long it is."""
+    jobs, graph = _graph(spark, data_dir)
+    ends = graph.chain_ends(jobs.select("start").distinct()).where("ends = 'cycle'")
+    return jobs.join(ends, "start").select("job_id", "cycle_url", "cycle_length")
 
 
 def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored pages reachable from any crawl job, with least depth and job count.
-
-    Each job has one start url, so the distinct jobs reaching a page are the
-    sum, over the distinct start urls reaching it, of the jobs per start.
-    Counting jobs per start first keeps a start shared by many jobs from
-    multiplying the visited pages by its job count.
-    """
-    jobs, visits, _ = _walk(spark, data_dir)
-    per_start = jobs.groupBy("start").agg(F.countDistinct("job_id").alias("n_jobs"))
-    return (visits.join(per_start, "start")
-            .groupBy("url").agg(F.min("step").cast("long").alias("depth"),
-                                F.sum("n_jobs").cast("long").alias("jobs")))
+    """Stored pages reachable from any job, with least depth and job count."""
+    jobs, graph = _graph(spark, data_dir)
+    return graph.reached(jobs.groupBy("start").agg(F.countDistinct("job_id").alias("jobs")))

@@ -110,18 +110,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return int(value)
     except (TypeError, ValueError):
         return spark.sparkContext.defaultParallelism
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy stage at least one task per core.
-
-    A large input already scans as many splits and is left alone; only a
-    scan with fewer partitions than the default parallelism (a small file
-    with one row group) is spread round-robin first.  Streams pass through.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
