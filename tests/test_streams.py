@@ -27,7 +27,7 @@ def test_records_load_stream_matches_batch_and_resumes(spark, work):
                                          "fecha_captura", "loaded")), want)
     again = sj.stream_records_load(spark, d, work)
     assert again.count() == len(want)
-    loaded = spark.read.parquet(f"{work}/collection/book_docs").count()
+    loaded = st.read_batches(spark, f"{work}/collection/book_docs").count()
     tallies = st.latest_snapshot(spark, f"{work}/tallies").first()
     assert loaded == tallies.succeeded == sum(1 for r in want if r[-1])
     assert tallies.failed == sum(1 for r in want if not r[-1])
@@ -35,12 +35,12 @@ def test_records_load_stream_matches_batch_and_resumes(spark, work):
 
 def test_dedup_stream_over_many_small_batches(spark, work):
     d = data_dir("odd")
-    src = spark.read.parquet(os.path.join(d, "pending_records.parquet"))
+    src = st.read_batches(spark, os.path.join(d, "pending_records.parquet"))
     split = os.path.join(work, "src")
     src.repartition(5).write.parquet(os.path.join(split, "pending_records.parquet"))
     stream = st.dedup_stream(st.table_stream(spark, split, "pending_records", max_files_per_trigger=1))
     st.append_files(stream, f"{work}/out", f"{work}/ck").awaitTermination()
-    got = spark.read.parquet(f"{work}/out")
+    got = st.read_batches(spark, f"{work}/out")
     assert_same(rows_of_spark(got.select(*src.columns)), rows_of_duck(duck(d), rj.DEDUP_PENDING_RECORDS_SQL))
 
 
@@ -70,7 +70,7 @@ def test_hourly_captures_stream_counts_late_rows(spark, work):
 
 def _split_pages(spark, src_dir, folder, parts):
     """Write a table as several files, to feed a stream in pieces."""
-    df = spark.read.parquet(os.path.join(src_dir, "catalog_pages.parquet")).orderBy("page_id")
+    df = st.read_batches(spark, os.path.join(src_dir, "catalog_pages.parquet")).orderBy("page_id")
     rows = df.collect()
     size = (len(rows) + parts - 1) // parts
     paths = []
@@ -94,7 +94,7 @@ def test_page_extract_stream_resumes_as_the_log_grows(spark, work):
                 os.link(os.path.join(path, f), os.path.join(live, f"{i}-{f}"))
         stream = st.page_records_stream(st.table_stream(spark, os.path.dirname(live), "catalog_pages"))
         st.append_files(stream, out, ck).awaitTermination()
-    got = spark.read.parquet(out).select("page_id", "card_pos").collect()
+    got = st.read_batches(spark, out).select("page_id", "card_pos").collect()
     assert len(got) == len(set(got))
     want = 0
     for page_id, url, html in duck(d).execute(
@@ -105,7 +105,7 @@ def test_page_extract_stream_resumes_as_the_log_grows(spark, work):
 
 def test_records_load_stream_over_a_growing_folder(spark, work):
     d = data_dir("odd")
-    src = spark.read.parquet(os.path.join(d, "pending_records.parquet"))
+    src = st.read_batches(spark, os.path.join(d, "pending_records.parquet"))
     staged = os.path.join(work, "staged")
     src.repartition(3).write.parquet(staged)
     parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
@@ -116,9 +116,9 @@ def test_records_load_stream_over_a_growing_folder(spark, work):
         os.link(os.path.join(staged, part), os.path.join(live, part))
         sj.stream_records_load(spark, os.path.dirname(live), run)
     want = rows_of_duck(duck(d), rj.RECORDS_LOAD_SQL)
-    got = spark.read.parquet(f"{run}/records")
+    got = st.read_batches(spark, f"{run}/records")
     assert_same(rows_of_spark(got.select("rec_id", "item", "precio", "valor", "categoria", "grupo",
                                          "fecha_captura", "loaded")), want)
-    assert spark.read.parquet(f"{run}/collection/book_docs").count() == sum(1 for r in want if r[-1])
+    assert st.read_batches(spark, f"{run}/collection/book_docs").count() == sum(1 for r in want if r[-1])
     tallies = st.latest_snapshot(spark, f"{run}/tallies").first()
     assert (tallies.succeeded, tallies.failed) == (sum(1 for r in want if r[-1]), sum(1 for r in want if not r[-1]))

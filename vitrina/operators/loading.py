@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -28,8 +30,10 @@ def load_tallied(records: DataFrame, store: Store, name: str, fields: list[str],
     """Append rows where ``loaded`` holds to collection ``name``.
 
     Succeeded and failed counts are observed on the way to the write, so the
-    load is one pass over ``records``.  Failed rows go to an optional
-    ``<name>_rejects`` collection with the fields needed to follow them up.
+    load itself is one pass over ``records``.  Failed rows, read in a second
+    pass, go to an optional ``<name>_rejects`` collection with the fields needed
+    to follow them up.  ``<name>_loads`` gets a row with the load's id, time and
+    counts.
     A rerun appends again; nothing is deduplicated.
     """
     tally = Observation(f"load_{name}")
@@ -39,6 +43,9 @@ def load_tallied(records: DataFrame, store: Store, name: str, fields: list[str],
         F.count_if(~F.col(loaded)).alias("failed"))
     append_collection(observed.filter(F.col(loaded)).select(*fields), store, name)
     metrics = tally.get
+    append_collection(records.sparkSession.createDataFrame(
+        [(uuid.uuid4().hex, datetime.now(timezone.utc), metrics["succeeded"], metrics["failed"])],
+        "load_id string, loaded_at timestamp, succeeded bigint, failed bigint"), store, f"{name}_loads")
     rejects_name = None
     if rejects_store is not None and metrics["failed"]:
         rejects_name = f"{name}_rejects"

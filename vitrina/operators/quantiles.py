@@ -27,7 +27,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.session import shuffle_partitions
+from vitrina.session import materialize, shuffle_partitions
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
@@ -42,8 +42,9 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     ``df`` must already hold only the rows to count (non-null ``value``).
     """
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = (counts.repartitionByRange(shuffle_partitions(df.sparkSession), *keys, value)
-              .withColumn("_pid", F.spark_partition_id()))
+    # Stored, so that both uses below see the same partition ids.
+    ranged = materialize(counts.repartitionByRange(shuffle_partitions(df.sparkSession), *keys, value)
+                         .withColumn("_pid", F.spark_partition_id()))
     per_task = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pc"))
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

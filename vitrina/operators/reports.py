@@ -133,7 +133,10 @@ def price_median(df: DataFrame, key: str = "categoria") -> DataFrame:
 
 
 def price_histogram(df: DataFrame, key: str = "categoria", width: int = 10) -> DataFrame:
-    band = (F.floor(F.col("valor") / F.lit(width)) * F.lit(width)).cast("long")
+    """Records per price band.  Prices whose band no BIGINT holds count in the
+    lowest or highest band that one does."""
+    limit = float(2**62)
+    band = F.floor(F.greatest(F.lit(-limit), F.least(F.lit(limit), "valor")) / F.lit(width)).cast("long") * F.lit(width)
     return (df.filter(is_finite("valor"))
             .groupBy(key, band.alias("band_low"))
             .agg(F.count(F.lit(1)).alias("records")))

@@ -16,7 +16,7 @@ from vitrina.operators.loading import LoadResult, load_tallied
 from vitrina.operators.records import with_strict_price
 from vitrina.operators.reports import market_report as rank_categories
 from vitrina.operators.chains import PageGraph
-from vitrina.session import materialize, scratch_dir
+from vitrina.session import collection_dir, materialize, scratch_dir
 from vitrina.sources.collections import Store
 from vitrina.sources.tables import read_table
 
@@ -116,27 +116,27 @@ def load_category(run: Crawl, store: Store) -> tuple[DataFrame, LoadResult]:
 
 
 def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = Store("parquet", scratch_dir(spark, "catalog-load"))
+    store = Store("parquet", collection_dir(spark, data_dir, "catalog"))
     records, _ = load_catalog(Crawl(spark, data_dir), store)
     return records
 
 
 def category_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = Store("parquet", scratch_dir(spark, "category-load"))
+    store = Store("parquet", collection_dir(spark, data_dir, "category"))
     records, _ = load_category(Crawl(spark, data_dir), store)
     return records
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded and failed counts of a category load; skipped cards in neither."""
-    store = Store("parquet", scratch_dir(spark, "category-load"))
+    store = Store("parquet", collection_dir(spark, data_dir, "category"))
     _, result = load_category(Crawl(spark, data_dir), store)
     return spark.createDataFrame([(result.succeeded, result.failed)], "succeeded BIGINT, failed BIGINT")
 
 
 def pages_to_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl and load every category, then rank the loaded records' categories."""
-    store = Store("parquet", scratch_dir(spark, "category-load"))
+    store = Store("parquet", collection_dir(spark, data_dir, "category"))
     records, _ = load_category(Crawl(spark, data_dir), store)
     return rank_categories(records.filter(F.col("loaded")))
 

@@ -1,50 +1,50 @@
 """Streaming jobs run to the end of their input, returning their sink tables.
 
 Each job streams a table's files with an ``availableNow`` trigger, so it
-processes everything present and stops; run again with the same folder it
-resumes from its checkpoint and only picks up new files.
+processes everything present and stops; run again it resumes
+from its checkpoint beside the output and only picks up new files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.session import scratch_dir
+from vitrina.session import collection_dir
 from vitrina.streaming import streams as st
 
 
 def stream_records_load(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    work = work or scratch_dir(spark, "stream-records-load")
+    work = work or collection_dir(spark, data_dir, "stream-records-load")
     queries = st.load_records_stream(
         st.table_stream(spark, data_dir, "pending_records"),
         f"{work}/records", f"{work}/collection/book_docs", f"{work}/tallies", f"{work}/checkpoints")
     st.await_all(queries)
-    return spark.read.parquet(f"{work}/records")
+    return st.read_batches(spark, f"{work}/records")
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    work = work or scratch_dir(spark, "stream-dedup")
+    work = work or collection_dir(spark, data_dir, "stream-dedup")
     stream = st.dedup_stream(st.table_stream(spark, data_dir, "pending_records"))
     st.append_files(stream, f"{work}/records", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/records")
+    return st.read_batches(spark, f"{work}/records")
 
 
 def stream_page_extract(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    work = work or scratch_dir(spark, "stream-pages")
+    work = work or collection_dir(spark, data_dir, "stream-pages")
     stream = st.page_records_stream(st.table_stream(spark, data_dir, "catalog_pages"))
     st.append_files(stream, f"{work}/records", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/records")
+    return st.read_batches(spark, f"{work}/records")
 
 
 def stream_category_stats(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    work = work or scratch_dir(spark, "stream-stats")
+    work = work or collection_dir(spark, data_dir, "stream-stats")
     stream = st.category_stats_stream(st.table_stream(spark, data_dir, "book_docs"))
     st.snapshot_batches(stream, f"{work}/snapshots", f"{work}/checkpoint").awaitTermination()
     return st.latest_snapshot(spark, f"{work}/snapshots")
 
 
 def stream_hourly_captures(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    work = work or scratch_dir(spark, "stream-hourly")
+    work = work or collection_dir(spark, data_dir, "stream-hourly")
     stream = st.hourly_captures_stream(st.table_stream(spark, data_dir, "pending_records"))
     st.snapshot_batches(stream, f"{work}/snapshots", f"{work}/checkpoint").awaitTermination()
     return st.latest_snapshot(spark, f"{work}/snapshots")

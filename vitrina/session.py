@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -70,6 +71,15 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{output_root(spark)}/vitrina/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def collection_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A lasting folder for what is loaded from ``data_dir``.
+
+    The path is the same on every run: loads append to what earlier ones left,
+    and streams find their progress.
+    """
+    return f"{output_root(spark)}/vitrina/collections/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def export_dir(spark: SparkSession, name: str) -> str:
     """A stable folder under the shared checkpoint folder for a named export.
 

@@ -57,6 +57,8 @@ def read_collection(spark: SparkSession, store: Store, name: str,
     elif store.format in {"parquet", "orc"}:
         reader = reader.option("mergeSchema", "true")
     location = store.location(name)
+    if location:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.load(location) if location else reader.load()
 
 

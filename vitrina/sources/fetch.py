@@ -1,7 +1,7 @@
 """Fetching pages over HTTP as a distributed job.
 
-URLs are hash-partitioned by host so that one task owns each host and can
-keep to a polite delay between its requests; tasks fetch in parallel across
+URLs are hash-partitioned by host, so that few tasks own each host and can
+keep to a polite delay between their requests; tasks fetch in parallel across
 hosts.  Every URL yields one row: status (also for error pages, whose body
 is kept), decoded body and transport error.  Bodies are decoded by the
 declared charset, else UTF-8, so a pound sign never turns into ``Â£``.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
+from datetime import datetime, timezone
 from email.message import Message
 
 import pandas as pd
@@ -53,28 +54,35 @@ def fetch_one(url: str, user_agent: str, timeout: float) -> dict:
             body = resp.read()
     except urllib.error.HTTPError as e:
         status, ctype = e.code, e.headers.get("Content-Type") if e.headers else None
-        body = e.read()
+        try:
+            body = e.read()
+        except Exception as broken:  # the error page's body broke off
+            error = f"{type(broken).__name__}: {broken}"
     except Exception as e:  # transport failures become data, never a failed task
         error = f"{type(e).__name__}: {e}"
     html = decode_body(body, ctype) if body is not None else None
     return {"url": url, "status": status, "content_type": ctype,
-            "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None), "html": html, "error": error}
+            "fetched_at": datetime.now(timezone.utc), "html": html, "error": error}
 
 
 def fetch_pages(urls: DataFrame, url_col: str = "url", user_agent: str = DEFAULT_AGENT,
-                timeout: float = 10.0, delay: float = 0.0, partitions: int | None = None) -> DataFrame:
-    """Fetch every distinct url; one row per url with status, body and error."""
+                timeout: float = 10.0, delay: float = 0.0, partitions: int | None = None, lanes: int = 1) -> DataFrame:
+    """Fetch every distinct url; one row per url with status, body and error.
+
+    A host's urls are dealt over ``lanes`` tasks; each waits ``lanes`` times
+    ``delay`` between requests, so the host sees the same rate.
+    """
     distinct = urls.select(F.col(url_col).alias("url")).filter(F.col("url").isNotNull()).distinct()
     n = partitions or shuffle_partitions(urls.sparkSession)
-    by_host = distinct.repartition(n, url_host("url")).sortWithinPartitions(url_host("url"))
+    lane = F.pmod(F.xxhash64("url"), F.lit(lanes))
+    by_host = distinct.repartition(n, url_host("url"), lane).sortWithinPartitions(url_host("url"))
+    columns = ["url", "status", "content_type", "fetched_at", "html", "error"]
 
     def run(batches):
         for pdf in batches:
-            rows = []
-            for url in pdf["url"]:
-                rows.append(fetch_one(url, user_agent, timeout))
+            for url in pdf["url"]:  # one body in memory at a time
+                yield pd.DataFrame([fetch_one(url, user_agent, timeout)], columns=columns)
                 if delay:
-                    time.sleep(delay)
-            yield pd.DataFrame(rows, columns=["url", "status", "content_type", "fetched_at", "html", "error"])
+                    time.sleep(delay * lanes)
 
     return by_host.mapInPandas(run, FETCH_SCHEMA)

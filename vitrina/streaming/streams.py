@@ -1,9 +1,8 @@
 """Streaming jobs: continuous loads, deduplication, extraction and reports.
 
 Sources are folders of Parquet files that grow over time (one table per
-folder or glob).  Sinks are exactly-once: Parquet file sinks commit through
-their metadata log, and snapshot outputs are written per micro-batch id, so a
-replayed batch overwrites itself instead of appending twice.  Every query
+folder or glob).  Sinks are exactly-once: outputs are written per micro-batch
+id, so a replayed batch overwrites itself instead of appending twice.  Every query
 keeps its progress in a checkpoint folder and resumes where it stopped.
 
 Deduplication keeps every seen id in state, because copies may arrive
@@ -42,9 +41,19 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
 
 
 def append_files(stream: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Exactly-once append of a stream to a Parquet folder."""
-    return _start(stream.writeStream.format("parquet").option("path", path).outputMode("append"),
-                  checkpoint, once)
+    """Exactly-once append of a stream to a collection's Parquet folder.
+
+    Each micro-batch has a folder of its own, which a replay rewrites.  Other
+    loads may append to the same collection; readers see both.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/stream/{batch_id}")
+    return _start(stream.writeStream.outputMode("append").foreachBatch(write), checkpoint, once)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All records of a folder that streams and loads append to."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(path)
 
 
 def snapshot_batches(stream: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
