@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ["crawl_jobs", "catalog_pages", "book_docs", "scrape_docs", "pending_records"]
+TABLES = ["crawl_jobs", "catalog_pages", "book_docs", "scrape_docs", "pending_records", "load_runs", "load_records"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

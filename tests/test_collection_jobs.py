@@ -32,6 +32,8 @@ CASES = [
     (cj.weekly_category_prices, cj.WEEKLY_CATEGORY_PRICES_SQL, False),
     (cj.union_collections, cj.UNION_COLLECTIONS_SQL, False),
     (cj.cross_collection_items, cj.CROSS_COLLECTION_ITEMS_SQL, False),
+    (cj.clean_book_table, cj.CLEAN_BOOK_TABLE_SQL, False),
+    (cj.load_history, cj.LOAD_HISTORY_SQL, False),
     (rj.price_lenient, rj.PRICE_LENIENT_SQL, False),
     (rj.price_default, rj.PRICE_DEFAULT_SQL, False),
     (rj.digits_only, rj.DIGITS_ONLY_SQL, False),

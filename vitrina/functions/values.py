@@ -40,6 +40,11 @@ def strip_unicode(c: Column | str) -> Column:
     return F.trim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
+def collapse_spaces(c: Column | str) -> Column:
+    """Turn each run of Unicode white space into one space, none at the ends."""
+    return F.trim(F.regexp_replace(col_of(c), r"[\t-\r\x1c-\x1f\x85\p{Z}]+", " "))
+
+
 def utc_text(ts: Column | str) -> Column:
     """Format a timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, fraction dropped.
 

@@ -12,14 +12,16 @@ versions, crawling and reporting move only titles, links and card fields.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.page_udf import page_digest
-from vitrina.functions.prices import digits_only
-from vitrina.functions.values import url_host
+from vitrina.functions.prices import digits_only, parse_price
+from vitrina.functions.values import collapse_spaces, strip_unicode, url_host, week_start
 from vitrina.operators.sequences import with_previous
-
+from vitrina.session import materialize
 
 
 def latest_first() -> list[Column]:
@@ -164,28 +166,87 @@ def unfetched_jobs(jobs: DataFrame, fetch_log: DataFrame) -> DataFrame:
 def refetch_price_changes(fetch_log: DataFrame) -> DataFrame:
     """Cards whose price text changed between consecutive fetches of a page.
 
-    Only fetches of urls fetched (with a body) at least twice are parsed,
-    each once; the set of such urls comes from the narrow fetch columns.
-    The previous fetch of each url
-    (by fetched_at, then page_id) comes from the narrow fetch columns through
-    ``with_previous``, so a url fetched very often is split by fetch time.
-    Cards match by a title that occurs once on each of the two pages: an
-    equi-join on (previous page_id, title), never a pairing within a group.
+    Cards without a title or a price are ignored.
     """
-    with_body = fetch_log.filter(F.col("html").isNotNull())
-    refetched = (with_body.groupBy("url").agg(F.count(F.lit(1)).alias("_n"))
-                 .filter(F.col("_n") >= 2).select("url"))
-    bodies = with_body.join(refetched, "url", "left_semi")
-    order = with_previous(bodies.select("url", "page_id", "fetched_at"), ["url"], "fetched_at",
-                          "page_id", ["page_id"]).filter(F.col("prev_page_id").isNotNull())
-    parsed = digest(bodies.select("page_id", "url", "html"))
-    cards = (parsed.select("page_id", F.explode("d.cards").alias("c"))
-             .filter(F.col("c.title_attr").isNotNull() & F.col("c.price_text").isNotNull())
-             .select("page_id", F.col("c.title_attr").alias("title"), F.col("c.price_text").alias("price")))
-    unique = (cards.groupBy("page_id", "title")
-              .agg(F.count(F.lit(1)).alias("k"), F.first("price").alias("price"))
-              .filter(F.col("k") == 1).drop("k"))
-    before = unique.select(F.col("page_id").alias("prev_page_id"), "title", F.col("price").alias("old_price"))
-    return (order.join(unique, "page_id").join(before, ["prev_page_id", "title"])
-            .filter(F.col("price") != F.col("old_price"))
+    fetches, matches = compared_fetches(fetch_log, lambda card: card["price"].isNotNull())
+    return (matches.filter(F.col("price") != F.col("old_price")).join(fetches, "page_id")
             .select("url", "page_id", "title", "old_price", F.col("price").alias("new_price")))
+
+
+def compared_fetches(fetch_log: DataFrame, counts: Callable[[Column], Column] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fetches that have an earlier one of the same url, and the cards they share.
+
+    The first frame has ``page_id, url, fetched_at, prev_page_id, prev_cards``,
+    the last being the number of titled cards on the earlier fetch; the second
+    ``page_id, title, price, old_price``.  Cards match by a title that occurs once on
+    each of the two pages; ``counts`` picks the cards that take part.
+
+    Pages are parsed in one scan and their titles and prices stored.  The order
+    of fetches comes from that copy, split by the hour for a url fetched very
+    often.
+    """
+    titled = F.filter(F.transform("d.cards", lambda c: F.struct(c["title_attr"].alias("title"), c["price_text"].alias("price"))),
+                      lambda c: c["title"].isNotNull() & (counts(c) if counts else F.lit(True)))
+    stored = materialize(digest(fetch_log.select("page_id", "url", "fetched_at", "html")).filter("has_html")
+                         .select("page_id", "url", "fetched_at", titled.alias("cards")))
+    fetches = with_previous(stored.select("page_id", "url", "fetched_at", F.size("cards").alias("cards")), ["url"], "fetched_at",
+                            "page_id", ["page_id", "cards"], time_slice=F.date_trunc("hour", "fetched_at"))
+    fetches = fetches.filter("prev_page_id is not null").drop("cards")
+    once = (stored.select("page_id", F.inline("cards")).groupBy("page_id", "title")
+            .agg(F.count(F.lit(1)).alias("times"), F.first("price").alias("price")).filter("times = 1").drop("times"))
+    before = once.select(F.col("page_id").alias("prev_page_id"), "title", F.col("price").alias("old_price"))
+    matches = (fetches.select("page_id", "prev_page_id").join(once, "page_id").join(before, ["prev_page_id", "title"])
+               .select("page_id", "title", "price", "old_price"))
+    return fetches, matches
+
+
+def price_drift(fetch_log: DataFrame) -> DataFrame:
+    """Per host and week, how many cards changed price since the fetch before.
+
+    A price that appears or vanishes counts as a change; cards of the earlier
+    fetch without a match are ``lost``.
+    """
+    fetches, matches = compared_fetches(fetch_log)
+    per_page = matches.groupBy("page_id").agg(F.count(F.lit(1)).alias("matched"),
+                                              F.count_if(~F.col("price").eqNullSafe(F.col("old_price"))).alias("changed"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int"))
+    return (fetches.join(per_page, "page_id", "left").na.fill(0, ["matched", "changed"])
+            .groupBy(url_host("url").alias("host"), week_start(day).alias("week_start"))
+            .agg(F.sum("matched").alias("matched"), F.sum("changed").alias("changed"),
+                 F.sum(F.col("prev_cards") - F.col("matched")).alias("lost"))
+            .select("host", "week_start", "matched", "changed",
+                    F.when(F.col("matched") > 0, F.col("changed") / F.col("matched")).alias("changed_share"), "lost"))
+
+
+def site_prices(parsed: DataFrame) -> DataFrame:
+    """Titles sold at two or more hosts, with the cheapest and the dearest.
+
+    A host's price is its least for the title; ties go to the first host in
+    code point order.
+    """
+    offers = (cards_of(parsed, "url")
+              .select(strip_unicode("title").alias("title"), url_host("url").alias("host"), parse_price("price_text").alias("valor"))
+              .filter((F.col("title") != "") & (F.col("valor") > 0))
+              .groupBy("title", "host").agg(F.min("valor").alias("valor")))
+    return (offers.groupBy("title")
+            .agg(F.count(F.lit(1)).alias("sites"), F.min("valor").alias("lowest"), F.max("valor").alias("highest"),
+                 F.min(F.struct("valor", "host"))["host"].alias("cheapest_site"),
+                 F.min(F.struct(-F.col("valor"), "host"))["host"].alias("dearest_site"))
+            .filter("sites >= 2"))
+
+
+def title_truncation(parsed: DataFrame) -> DataFrame:
+    """Per host, whether visible card titles are the title attribute, cut or whole.
+
+    A cut title is a proper beginning of the attribute, less a final ellipsis.
+    """
+    title, shown = F.col("full_title"), F.col("name_text")
+    cut = F.regexp_replace(shown, r" ?(\.\.\.|…)\z", "")
+    kind = (F.when(shown == title, "complete")
+            .when((cut != "") & (cut != title) & title.startswith(cut), "truncated").otherwise("different"))
+    return (cards_of(parsed, "url").filter("title_attr is not null")
+            .withColumn("full_title", collapse_spaces("title_attr"))
+            .select(url_host("url").alias("host"), kind.alias("kind"))
+            .groupBy("host").agg(F.count(F.lit(1)).alias("cards"),
+                                 *[F.count_if(F.col("kind") == k).alias(k) for k in ("complete", "truncated", "different")])
+            .withColumn("truncated_share", F.col("truncated") / F.col("cards")))

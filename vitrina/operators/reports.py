@@ -9,13 +9,14 @@ row per input partition, never a whole group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.prices import parse_price
 from vitrina.functions.values import (capture_day, finite_or_null, is_finite,
                                       strip_unicode, week_start)
 from vitrina.operators.quantiles import exact_percentiles
-from vitrina.operators.sequences import with_previous
+from vitrina.operators.sequences import with_previous, with_running_sum
 
 
 def project(df: DataFrame, *cols: str) -> DataFrame:
@@ -166,10 +167,11 @@ def price_changes(df: DataFrame) -> DataFrame:
 
     Captures are ordered by capture time, then document id.  The previous
     capture comes from ``with_previous``, which splits a much-captured title
-    by capture time instead of sorting all its captures in one task.
+    by capture hour instead of sorting all its captures in one task.
     """
     counted = _counted_titles(df).select("item", "categoria", "doc_id", "fecha_captura", "valor")
-    ordered = with_previous(counted, ["item", "categoria"], "fecha_captura", "doc_id", ["valor"])
+    ordered = with_previous(counted, ["item", "categoria"], "fecha_captura", "doc_id", ["valor"],
+                            time_slice=F.substring("fecha_captura", 1, 13))
     return (ordered.filter(F.col("prev_valor").isNotNull() & (F.col("prev_valor") != F.col("valor")))
             .select("item", "categoria", "doc_id", "fecha_captura", F.col("prev_valor").alias("old_valor"),
                     F.col("valor").alias("new_valor")))
@@ -178,6 +180,48 @@ def price_changes(df: DataFrame) -> DataFrame:
 RECORD_FIELDS = ["item", "valor", "categoria", "pagina", "grupo", "fecha_captura"]
 
 
+def invalid_reason(item: str = "item", value: str = "valor") -> Column:
+    """Why a record is unfit for analysis; null for a titled record with a
+    finite price above zero."""
+    return (F.when(F.col(item).isNull(), "no_item").when(F.col(value).isNull(), "no_price")
+            .when(~is_finite(value), "price_not_finite").when(F.col(value) <= 0, "price_not_positive"))
+
+
+def one_per_capture(valid: DataFrame, fields: list[str] = RECORD_FIELDS) -> DataFrame:
+    """Valid records with titles and categories spelled alike, one row for each
+    set of copies: the least ``doc_id`` and the number of ``copies``."""
+    spelled = (valid.withColumn("item", strip_unicode("item"))
+               .withColumn("categoria", F.lower(strip_unicode("categoria"))))
+    return (spelled.groupBy(*fields).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+            .select("doc_id", *fields, "copies"))
+
+
+def load_history(runs: DataFrame, tried: DataFrame) -> DataFrame:
+    """Per load: records appended and rejected, how many of the appended repeat
+    earlier loads of the collection, and the collection's size after it.
+
+    A record is new in the first load that appended it, so the repeats of a load
+    are what it appended less what was new.  That takes two aggregations over the
+    records and no window, however often one load is repeated.
+    """
+    priced = (tried.withColumn("valor", parse_price("precio"))
+              .join(runs.select("load_id", "coleccion", "started_at"), "load_id"))
+    per_load = priced.groupBy("load_id").agg(F.count("valor").alias("appended"),
+                                             F.count_if(F.col("valor").isNull()).alias("rejected"))
+    copies = (priced.where("valor is not null").groupBy("coleccion", *RECORD_FIELDS, "started_at", "load_id")
+              .agg(F.count(F.lit(1)).alias("copies")))
+    first = copies.groupBy("coleccion", *RECORD_FIELDS).agg(F.min(F.struct("started_at", "load_id", "copies")).alias("first"))
+    new = first.groupBy(F.col("first.load_id").alias("load_id")).agg(F.sum("first.copies").alias("new"))
+    counted = (runs.select("load_id", "coleccion", "started_at").join(per_load, "load_id", "left")
+               .join(new, "load_id", "left").na.fill(0, ["appended", "rejected", "new"])
+               .withColumn("repeats", F.col("appended") - F.col("new")))
+    return (with_running_sum(counted, "coleccion", ["started_at", "load_id"], "appended", "collection_size",
+                             F.date_trunc("hour", "started_at"))
+            .select("load_id", "coleccion", "started_at", "appended", "rejected", "repeats",
+                    F.when(F.col("appended") > 0, F.col("repeats") / F.col("appended")).alias("repeat_share"),
+                    "collection_size"))
+
+
 def duplicate_loads(df: DataFrame, fields: list[str] = RECORD_FIELDS) -> DataFrame:
     """Sets of records equal in every field but the id (nulls and NaN equal)."""
     return (df.groupBy(*fields)

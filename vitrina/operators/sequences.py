@@ -1,44 +1,52 @@
-"""Previous-row lookups within ordered groups, split for hot groups.
+"""Ordered work within groups, split by time so that a hot group spreads out.
 
-``with_previous`` gives every row the values of the row before it in its
-group, ordered by a time bucket and then a unique tiebreak.  A plain
-``lag`` over ``Window.partitionBy(keys)`` sorts each group in one task,
-which stalls when one key holds a large share of the rows.  Here the work is
-split in two levels:
-
-1. inside each (keys, bucket) - the rows of one group at one capture time -
-   an ordinary window gives the lag of every row but the bucket's first;
-2. one summary row per (keys, bucket) holds that bucket's last row, and a
-   window over the summaries hands it to the next bucket's first row.
-
-A hot group is thereby spread over its buckets, and the second level sees one
-row per bucket instead of one per record.
+A plain window over ``partitionBy(keys)`` sorts each group in one task, which
+stalls when one key holds a large share of the rows.  These operators work in
+two levels: an ordinary window inside each slice of time (an hour, say) of a
+group, and one over a single summary row per slice, which carries the result
+from slice to slice.  The second level grows with the calendar, not the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(df: DataFrame, keys: list[str], bucket: str, tiebreak: str,
-                  cols: list[str], prefix: str = "prev_") -> DataFrame:
+def with_previous(df: DataFrame, keys: list[str], order: str, tiebreak: str,
+                  cols: list[str], prefix: str = "prev_", time_slice: Column | None = None) -> DataFrame:
     """Add ``<prefix><col>`` for each of ``cols``: the previous row's value.
 
-    Rows are ordered by ``bucket`` then ``tiebreak`` within ``keys``; the
-    first row of a group gets nulls.  ``keys``, ``bucket`` and ``tiebreak``
-    must not be null, and ``tiebreak`` must be unique within a group.
+    Rows are ordered by ``order`` then ``tiebreak`` within ``keys``; the
+    first row of a group gets nulls.  None of these may be null, and
+    ``tiebreak`` must be unique within a group.  ``time_slice`` must not fall as
+    ``order`` grows; by default every value of ``order`` is its own slice.
     """
-    inside = Window.partitionBy(*keys, bucket).orderBy(tiebreak)
-    local = df.withColumn("_first", F.row_number().over(inside) == 1)
+    sliced = df.withColumn("_slice", F.col(order) if time_slice is None else time_slice)
+    inside = Window.partitionBy(*keys, "_slice").orderBy(order, tiebreak)
+    local = sliced.withColumn("_first", F.row_number().over(inside) == 1)
     for c in cols:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(inside))
-    last = F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), F.col(tiebreak))
-    summary = df.groupBy(*keys, bucket).agg(last.alias("_last"))
-    summary = summary.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(bucket)))
-    joined = local.join(summary.select(*keys, bucket, "_carry"), [*keys, bucket], "left")
-    out = joined
+    last = F.max_by(F.struct(*cols), F.struct(order, tiebreak))
+    summary = sliced.groupBy(*keys, "_slice").agg(last.alias("_last"))
+    summary = summary.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")))
+    out = local.join(summary.select(*keys, "_slice", "_carry"), [*keys, "_slice"], "left")
     for c in cols:
         out = out.withColumn(prefix + c, F.when(F.col("_first"), F.col("_carry")[c])
                              .otherwise(F.col(f"_lag_{c}")))
-    return out.drop("_first", "_carry", *[f"_lag_{c}" for c in cols])
+    return out.drop("_slice", "_first", "_carry", *[f"_lag_{c}" for c in cols])
+
+
+def with_running_sum(df: DataFrame, key: str, order: list[str], value: str, name: str, time_slice: Column) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over a group's rows up to this one.
+
+    ``order`` must be unique within a group and ``time_slice`` must not fall as it
+    grows; neither they nor ``key`` may be null.
+    """
+    sliced = df.withColumn("_slice", time_slice)
+    inside = Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (sliced.groupBy(key, "_slice").agg(F.sum(value).alias("_sum"))
+               .select(key, "_slice", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")))
+    return (sliced.withColumn(name, F.sum(value).over(inside)).join(earlier, [key, "_slice"])
+            .withColumn(name, F.col(name) + F.col("_before")).drop("_slice", "_before"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import reports
-from vitrina.session import export_dir
+from vitrina.session import export_dir, scratch_dir
 from vitrina.sources.collections import as_documents, describe_schema, union_loads
 from vitrina.sources.csv_export import export_csv
 from vitrina.sources.tables import read_table
@@ -37,6 +37,25 @@ def collection_find_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_documents(_books(spark, data_dir), BOOK_FIELDS)
 
 
+def clean_book_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records, one for each capture, with categories spelled alike.
+
+    The clean table is written and returned; records unfit for analysis go to
+    a table of their own with the reason.
+    """
+    books = _books(spark, data_dir).withColumn("reason", reports.invalid_reason())
+    books.where("reason is not null").write.parquet(scratch_dir(spark, "invalid-books"))
+    clean = reports.one_per_capture(books.where("reason is null"))
+    path = scratch_dir(spark, "clean-books")
+    clean.write.parquet(path)
+    return spark.read.schema(clean.schema).parquet(path)
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load added to its collection and how much it repeated."""
+    return reports.load_history(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "load_records"))
+
+
 def select_item_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.project(_books(spark, data_dir), "doc_id", "item", "valor")
 
@@ -243,3 +262,34 @@ SELECT b.title, b.n AS book_records, s.n AS scrape_records, b.lo AS book_min, b.
        s.lo AS scrape_min, s.hi AS scrape_max
 FROM ({_SIDE.format(trim=_TRIM.format('item'), table='book_docs')}) b
 JOIN ({_SIDE.format(trim=_TRIM.format('identificador'), table='scrape_docs')}) s USING (title)"""
+
+_SPACE = r"[\t\n\x0B\f\r \x{85}\p{Z}]"
+
+
+def _trimmed(field: str) -> str:
+    return f"regexp_replace({field}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+CLEAN_BOOK_TABLE_SQL = f"""
+SELECT min(doc_id) AS doc_id, item, valor, categoria, pagina, grupo, fecha_captura, count(*) AS copies
+FROM (SELECT * REPLACE ({_trimmed('item')} AS item, lower({_trimmed('categoria')}) AS categoria)
+      FROM book_docs WHERE item IS NOT NULL AND isfinite(valor) AND valor > 0)
+GROUP BY item, valor, categoria, pagina, grupo, fecha_captura"""
+_AMOUNT = f"regexp_replace(replace(replace(precio, '£', ''), ',', ''), '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+LOAD_HISTORY_SQL = f"""
+WITH tried AS (
+    SELECT l.*, r.* EXCLUDE (load_id, precio),
+           CASE WHEN regexp_full_match({_AMOUNT}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                     AND isfinite(try_cast({_AMOUNT} AS DOUBLE)) THEN try_cast({_AMOUNT} AS DOUBLE) END AS valor
+    FROM load_runs l LEFT JOIN load_records r ON l.load_id = r.load_id),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY coleccion, item, valor, categoria, pagina, grupo, fecha_captura
+                           ORDER BY started_at, load_id) > 1 AS repeated
+    FROM tried),
+loads AS (
+    SELECT load_id, coleccion, started_at, count(valor) AS appended, count(record_id) - count(valor) AS rejected,
+           count(*) FILTER (valor IS NOT NULL AND repeated) AS repeats
+    FROM ranked GROUP BY ALL)
+SELECT *, CASE WHEN appended > 0 THEN repeats / appended END AS repeat_share,
+       sum(appended) OVER (PARTITION BY coleccion ORDER BY started_at, load_id)::BIGINT AS collection_size
+FROM loads"""

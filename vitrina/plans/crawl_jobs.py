@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 from vitrina.functions.prices import parse_price
 from vitrina.functions.values import utc_text
 from vitrina.operators import crawl as ops
+from vitrina.operators.extract import SELECTORS
 from vitrina.operators.loading import LoadResult, load_tallied
 from vitrina.operators.records import with_strict_price
 from vitrina.operators.reports import market_report as rank_categories
+from vitrina.operators.requests import crawl_by_requests, stored_answers
+from vitrina.operators.requests import crawl_with_selectors as crawl_shops
 from vitrina.operators.chains import PageGraph
-from vitrina.session import collection_dir, materialize, scratch_dir
-from vitrina.sources.collections import Store
-from vitrina.sources.tables import read_table
+from vitrina.plans.record_jobs import load_records
+from vitrina.session import collection_dir, export_dir, materialize, scratch_dir
+from vitrina.sources.collections import Store, append_collection, read_collection
+from vitrina.sources.csv_export import export_csv
+from vitrina.sources.fetch import fetch_pages
+from vitrina.sources.tables import BOOK_DOCS, read_table
 
 MAX_PAGES = 3
 STRICT_METADATA = "Capturado via Selenium"
@@ -141,6 +147,48 @@ def pages_to_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_categories(records.filter(F.col("loaded")))
 
 
+def report_after_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load crawled pages and waiting records into a copy of the book collection,
+    then rank the categories of that same collection.
+
+    Each load leaves its succeeded and failed counts in ``book_docs_loads``.
+    """
+    store = Store("parquet", scratch_dir(spark, "books-after-loads"))
+    append_collection(read_table(spark, data_dir, "book_docs"), store, "book_docs")
+    load_category(Crawl(spark, data_dir), store)
+    load_records(read_table(spark, data_dir, "pending_records"), store)
+    return rank_categories(read_collection(spark, store, "book_docs", BOOK_DOCS))
+
+
+def crawl_by_fetching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl as on the web, the stored pages answering each request."""
+    answers = stored_answers(read_table(spark, data_dir, "catalog_pages"))
+    pages = crawl_by_requests(read_table(spark, data_dir, "crawl_jobs"), answers, scratch_dir(spark, "fetch-log"), MAX_PAGES)
+    return pages.select("job_id", "pagina", "url", "status", "html", "error", "cards")
+
+
+def crawl_live(jobs: DataFrame, max_pages: int = MAX_PAGES, **options) -> DataFrame:
+    """Crawl live sites from each job's ``url``.
+
+    ``options`` go to ``fetch_pages``: user agent, timeout, delay and lanes.
+    """
+    return crawl_by_requests(jobs, lambda urls: fetch_pages(urls, **options), scratch_dir(jobs.sparkSession, "fetch-log"), max_pages)
+
+
+def crawl_with_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of shops of any layout, by each job's own selectors.
+
+    The rows are also exported as CSV, and jobs that captured nothing are
+    listed in a table with their selectors, which may need mending.
+    """
+    jobs = read_table(spark, data_dir, "shop_jobs")
+    rows = materialize(crawl_shops(jobs, read_table(spark, data_dir, "shop_pages"), MAX_PAGES))
+    export_csv(rows, export_dir(spark, "shop_products_csv"))
+    (jobs.join(rows.select("job_id").distinct(), "job_id", "left_anti").select("job_id", "url", *SELECTORS)
+     .write.parquet(scratch_dir(spark, "jobs-without-records")))
+    return rows
+
+
 def job_crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl job: pages, cards, records, loaded and rejected of its crawl.
 

@@ -121,6 +121,23 @@ def refetch_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.refetch_price_changes(_fetch_log(spark, data_dir))
 
 
+def price_drift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cards whose price changed since the fetch before, by site and
+    week, to catch sites that reprice or break."""
+    return ops.price_drift(_fetch_log(spark, data_dir))
+
+
+def site_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current prices of titles sold at several sites: cheapest and dearest."""
+    return ops.site_prices(_current(spark, data_dir))
+
+
+def title_truncation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visible titles are cut, by site, to confirm that the title
+    attribute is the full one."""
+    return ops.title_truncation(_current(spark, data_dir))
+
+
 # Selector template of the generic name/value export.
 CONTAINER = ".product_pod"
 NAME_FIELD = Field(("h3",))

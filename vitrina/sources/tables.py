@@ -56,12 +56,49 @@ PENDING_RECORDS = T.StructType([
     T.StructField("captured_at", T.TimestampType()),
 ])
 
+LOAD_RUNS = T.StructType([
+    T.StructField("load_id", T.LongType()),
+    T.StructField("coleccion", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+])
+
+LOAD_RECORDS = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("load_id", T.LongType()),
+    T.StructField("item", T.StringType()),
+    T.StructField("precio", T.StringType()),
+    T.StructField("categoria", T.StringType()),
+    T.StructField("pagina", T.IntegerType()),
+    T.StructField("grupo", T.StringType()),
+    T.StructField("fecha_captura", T.StringType()),
+])
+
+SHOP_JOBS = T.StructType([
+    T.StructField("job_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("selector_contenedor", T.StringType()),
+    T.StructField("selector_dato_a", T.StringType()),
+    T.StructField("selector_dato_b", T.StringType()),
+    T.StructField("selector_siguiente", T.StringType()),
+])
+
+SHOP_PAGES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("html", T.StringType()),
+])
+
 SCHEMAS = {
     "crawl_jobs": CRAWL_JOBS,
     "catalog_pages": CATALOG_PAGES,
     "book_docs": BOOK_DOCS,
     "scrape_docs": SCRAPE_DOCS,
     "pending_records": PENDING_RECORDS,
+    "load_runs": LOAD_RUNS,
+    "load_records": LOAD_RECORDS,
+    "shop_jobs": SHOP_JOBS,
+    "shop_pages": SHOP_PAGES,
 }
 
 
