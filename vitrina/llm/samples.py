@@ -18,8 +18,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
     their id, so a sample does not depend on partitioning.  Texts longer than
     ``max_chars`` are passed over, which bounds the sample's size.  Hashes are
     counted by range first, so that only ids of the ranges that a label needs are
-    ranked, however common it is.  The id list, at most ``per_label`` rows a label,
-    is broadcast.
+    ranked, however common it is.  Broadcast are one row a label and the list of
+    picked ids, at most ``per_label`` a label.
     """
     ids = (labels.where("label is not null and doc_id is not null")
            .select("doc_id", "label", F.xxhash64("doc_id").alias("hash")).withColumn("range", F.shiftright("hash", 48)))
@@ -28,7 +28,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
               .withColumn("before", F.coalesce(F.sum("ids").over(before), F.lit(0))).where(F.col("before") < per_label)
               .groupBy("label").agg(F.max("range").alias("last")))
     order = Window.partitionBy("label").orderBy("hash", "doc_id")
-    picked = (ids.join(needed, "label").where("range <= last")
+    picked = (ids.join(F.broadcast(needed), "label").where("range <= last")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).select("doc_id", "label", "place"))
     rows = (docs.where(F.length("text") <= max_chars).select("doc_id", "text")
             .join(F.broadcast(picked), "doc_id").select("label", "place", "text").collect())
