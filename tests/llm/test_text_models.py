@@ -73,3 +73,16 @@ def test_licences_with_changes_and_twice(spark):
     found = find_licences(docs(spark, rows)).collect()
     assert sorted((row.doc_id, row.licence) for row in found) == [(1, "MIT"), (4, "ISC"), (4, "ISC")]
     assert all(row.coverage >= 0.8 for row in found) and min(row.first_word for row in found if row.doc_id == 1) == 2
+
+
+@pytest.mark.parametrize("between", [0, 30, 70])
+def test_every_licence_twice_in_one_text(spark, between):
+    rows = [(i, f"{text} {prose(i, between)} {text}") for i, text in enumerate(LICENCES.values())]
+    found = Counter((row.doc_id, row.licence, row.coverage) for row in find_licences(docs(spark, rows)).collect())
+    assert found == {(i, name, 1.0): 2 for i, name in enumerate(LICENCES)}
+
+
+def test_edited_licences_side_by_side(spark):
+    edited = LICENCES["GPL-3.0 header"].replace("program", "tool").replace("details", "of it")
+    found = find_licences(docs(spark, [(1, f"{edited} {edited} {edited}")])).collect()
+    assert [row.licence for row in found] == ["GPL-3.0 header"] * 3

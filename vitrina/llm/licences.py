@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.llm.words import Words, pieces, windows
+from vitrina.llm.words import Words, hash_spans, pieces, windows
 
 #: Short notices and full texts, by SPDX identifier.
 LICENCES = {
@@ -58,6 +58,8 @@ LICENCES = {
 }
 #: Words of a shared run that makes a passage worth aligning.
 SEED = 3
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[:128] = [not chr(code).isalnum() for code in range(128)]
 
 
 def increasing(values: list[int]) -> list[int]:
@@ -96,18 +98,37 @@ def align(template: list, text: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _passages(places: np.ndarray, offsets: np.ndarray, size: int) -> list[tuple[int, int]]:
-    """Stretches of the text that shared runs suggest: each run places the
-    whole template, with a quarter's slack, and overlapping places merge."""
+def _hashes(words: Words) -> np.ndarray:
+    """A hash of each word without its punctuation."""
+    kept = ~PUNCTUATION[words.data]
+    place = np.concatenate([[0], np.cumsum(kept)])
+    return hash_spans(words.data[kept], place[words.start], place[words.end])
+
+
+def _copies(template: np.ndarray, text: np.ndarray, starts: np.ndarray, least: float) -> Iterator[np.ndarray]:
+    """Places in ``text`` of the words of each copy of ``template``.
+
+    Each shared run suggests a start.  Starts with most runs come first, and each
+    gets a passage as long as the template with a quarter's slack.  A word
+    belongs to one copy only.
+    """
+    size = len(template)
     slack = size // 4 + 2
-    spans = []
-    for start in np.unique(places - offsets):
-        low, high = int(start) - slack, int(start) + size + slack
-        if spans and low <= spans[-1][1] - size:
-            spans[-1][1] = high
+    free = np.isin(text, template)
+    starts, runs = np.unique(starts, return_counts=True)
+    for start in starts[np.argsort(-runs, kind="stable")].tolist():
+        low = max(start - slack, 0)
+        passage = low + np.flatnonzero(free[low:start + size + slack])
+        if len(passage) < least * size:
+            continue
+        exact = np.arange(start, start + size)
+        if start >= 0 and free[start:start + size].sum() == size and (text[exact] == template).all():
+            found = exact
         else:
-            spans.append([low, high])
-    return [(low, high) for low, high in spans]
+            found = passage[[place for _, place in align(template.tolist(), text[passage].tolist())]]
+        if len(found) >= least * size:
+            free[found] = False
+            yield found
 
 
 def find_licences(docs: DataFrame, licences: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
@@ -115,14 +136,15 @@ def find_licences(docs: DataFrame, licences: dict[str, str] | None = None, least
 
     Per match: ``doc_id``, ``licence``, ``coverage``, and the ``first_word`` and
     ``last_word`` it spans, counted from 0.  A licence found in several places
-    gives a row for each.  Case is ignored, punctuation counts with its word.
+    gives a row for each.  Where licences share most of their words, as variants
+    do, the one that fits best gives the row.  Case and punctuation are ignored.
     Texts that are null, empty or without a licence give no row; repeated rows
     give theirs each time; columns other than ``doc_id`` and ``text`` are not
     read.
     """
     licences = LICENCES if licences is None else licences
     names = [name for name, text in licences.items() if text.strip()]
-    templates = [Words(pa.array([licences[name]])).hashes() for name in names]
+    templates = [_hashes(Words(pa.array([licences[name]]))) for name in names]
     seeds = [(seed, number, offset) for number, words in enumerate(templates) for offset, seed in enumerate(windows(words, SEED).tolist())]
     keys = np.sort(np.array(list({seed for seed, _, _ in seeds}), np.uint64))
 
@@ -132,26 +154,25 @@ def find_licences(docs: DataFrame, licences: dict[str, str] | None = None, least
             places_of.setdefault(seed, []).append((number, offset))
         for batch in pieces(batches, "text"):
             words = Words(batch["text"])
-            hashes = words.hashes()
+            hashes = _hashes(words)
             rows = []
             runs = windows(hashes, SEED)
             hits = np.flatnonzero(np.isin(runs, keys))
             owners = np.searchsorted(words.first, hits, "right") - 1
             for row in np.unique(owners):
                 first, last = int(words.first[row]), int(words.first[row + 1])
-                met: dict[int, list[tuple[int, int]]] = {}
+                text = hashes[first:last]
+                met: dict[int, list[int]] = {}
                 for place in hits[owners == row].tolist():
                     for number, offset in places_of[int(runs[place])]:
-                        met.setdefault(number, []).append((place, offset))
-                for number, pairs in sorted(met.items()):
-                    template = templates[number].tolist()
-                    reached = first
-                    for low, high in _passages(*np.array(pairs).T, len(template)):
-                        low, high = max(low, reached), min(high, last)
-                        matched = align(template, hashes[low:high].tolist()) if low < high else []
-                        if len(matched) >= least * len(template):
-                            reached = low + matched[-1][1] + 1
-                            rows.append((int(row), names[number], len(matched) / len(template), low + matched[0][1] - first, reached - 1 - first))
+                        met.setdefault(number, []).append(place - first - offset)
+                copies = [(2 * len(found) - len(templates[number]), number, found) for number, starts in sorted(met.items())
+                          for found in _copies(templates[number], text, np.array(starts), least)]
+                fit = np.full(len(text), -np.inf)
+                for score, number, found in sorted(copies, key=lambda copy: -copy[0]):
+                    if 2 * (fit[found] > score).sum() <= len(found):
+                        fit[found] = np.maximum(fit[found], score)
+                        rows.append((int(row), names[number], len(found) / len(templates[number]), int(found[0]), int(found[-1])))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.float64()),
