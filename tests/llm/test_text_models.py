@@ -86,3 +86,9 @@ def test_edited_licences_side_by_side(spark):
     edited = LICENCES["GPL-3.0 header"].replace("program", "tool").replace("details", "of it")
     found = find_licences(docs(spark, [(1, f"{edited} {edited} {edited}")])).collect()
     assert [row.licence for row in found] == ["GPL-3.0 header"] * 3
+
+
+def test_rights_reserved_in_a_sentence(spark):
+    # Made-up owner.
+    found = find_licences(docs(spark, [(1, "Copyright 2020 Anna Example, all rights reserved, also abroad")])).collect()
+    assert [(row.licence, row.first_word, row.last_word) for row in found] == [("All rights reserved", 4, 6)]
