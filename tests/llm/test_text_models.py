@@ -57,10 +57,22 @@ def test_leaks_also_with_other_values(spark):
     rows = [(1, f"{prose(1, 50)}. {asked} {prose(2, 9)}"), (2, f"Intro. {changed}"), (3, f"Intro. {mixed}"), (4, plain.upper()),
             (5, prose(77, 500)), (6, None), (7, "too short"), (None, plain)]
     found = {(row.doc_id, row.item_id): row.n_words for row in find_leaks(docs(spark, rows), benchmark).collect()}
-    assert set(found) == {(1, 1), (2, 1), (4, 2)}
+    assert set(found) == {(1, 1), (2, 1), (4, 2), (7, 3)}
     assert found[4, 2] == 30
 
 
+def leaks(spark, asked, said):
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id int, text string")
+    return {(row.item_id, row.doc_id): row.n_words for row in find_leaks(docs(spark, list(enumerate(said))), benchmark).collect()}
+
+
+def test_leaks_of_short_questions_and_of_many_numbers(spark):
+    # Made-up benchmark questions.
+    asked = ["Tom ran 5 km, Ann ran 7 km, Bob ran 9 km", "What is the capital of France?", "Who wrote Faust?"]
+    said = [f"{prose(i, 20)} {text} {prose(i, 9)}" for i, text in enumerate(asked)] + ["Tom ran 6 km, Ann ran 8 km, Bob ran 4 km", "Who wrote it?"]
+    assert leaks(spark, asked, said) == {(0, 0): 12, (1, 1): 6, (2, 2): 3}
+
+
 def test_patience_alignment():
     assert increasing([3, 1, 2, 5, 4]) in ([1, 2, 3], [1, 2, 4]) and increasing([]) == []
     assert align("a b c d e f".split(), "x a b y d c e f".split()) in (

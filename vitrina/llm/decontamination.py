@@ -1,9 +1,9 @@
 """Benchmark questions inside training documents, also with other values.
 
 Numbers, names and units become typed placeholders, so a question asked again
-with other values keeps its template.  Windows of template words are joined by
-hash; a match counts if every value of the question stands for one value of the
-document throughout, and the other way round.
+with other values keeps its template.  Windows of words are joined by hash, both
+as they are and as templates.  A match counts if every value of the question stands for one value
+of the document throughout, and the other way round.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vitrina.llm.stored import store
 from vitrina.llm.words import Words, hash_spans, pieces, windows
 
-#: Words in a window, and how many of them must be literal.
+#: Words in a window, and how many of them a template must keep.
 WINDOW, LITERAL = 8, 4
 #: Bits of the filter that document windows pass before the join (2 MB).
 FILTER_BITS = 2**24
@@ -53,7 +53,8 @@ _UNITS = _unit_hashes()
 
 class Templates:
     """Canonical words of several texts: ``word`` hashes without punctuation,
-    ``template`` with placeholders, and ``slot``, true at placeholders."""
+    ``template`` with placeholders, ``slot``, true at placeholders, and ``name``,
+    true at those for names."""
 
     def __init__(self, texts: pa.Array):
         words = Words(texts)
@@ -82,49 +83,58 @@ class Templates:
         unit = np.isin(self.word, _UNITS) & np.append(False, number[:-1])[:len(number)]
         self.template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, self.word)))
         self.slot = number | name | unit
+        self.name = name & ~number & ~unit
 
-    def windows(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and hash of each window of text ``i`` with enough literal words."""
-        low, high = self.first[i], self.first[i + 1]
-        if high - low < WINDOW:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        slots = np.concatenate([[0], np.cumsum(self.slot[low:high])])
-        start = np.flatnonzero(slots[WINDOW:] - slots[:-WINDOW] <= WINDOW - LITERAL)
-        return start, windows(self.template[low:high], WINDOW)[start]
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, hash and kind of each window of ``size`` words inside a text.
+
+        Every window has its words hashed; one with placeholders and LITERAL other
+        words also has its template hashed, and ``kind`` is true there.
+        """
+        last = np.repeat(self.first[1:], np.diff(self.first)) - size
+        start = np.flatnonzero(np.arange(len(last)) <= last)
+        if not len(start):
+            return start, np.empty(0, np.uint64), np.empty(0, bool)
+        slots = np.concatenate([[0], np.cumsum(self.slot)])
+        slots = slots[start + size] - slots[start]
+        changing = start[(slots > 0) & (slots <= size - LITERAL)]
+        hashes = np.concatenate([windows(self.word, size)[start], windows(self.template, size)[changing]])
+        return np.concatenate([start, changing]), hashes, np.arange(len(hashes)) >= len(start)
 
 
 def _filter_place(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
-def template_windows(texts: DataFrame, key: str, passing: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``text`` per row of ``texts``: ``window`` hash, ``place`` in
-    words, and ``slots``, the hashed values behind its placeholders.
+def text_windows(texts: DataFrame, key: str, sizes: list[int] | None = None, passing: np.ndarray | None = None) -> DataFrame:
+    """Windows of ``text`` per row of ``texts``: ``window`` hash, ``place`` and
+    ``length`` in words, and ``names``, the hashed values behind a template's
+    placeholders, null where the words themselves are hashed.
 
-    With ``passing``, a bitmap, only windows whose bit is set.
+    Windows have each of ``sizes``; without these WINDOW words, or all words of a
+    shorter text.  With ``passing``, a bitmap, only windows whose bit is set.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             found = Templates(batch["text"])
-            rows, places, hashes, values = [], [], [], []
-            for i in range(batch.num_rows):
-                start, window = found.windows(i)
-                if passing is not None and len(window):
+            lengths = np.diff(found.first)
+            for size in range(1, WINDOW + 1) if sizes is None else sizes:
+                start, window, changing = found.windows(size)
+                rows = np.searchsorted(found.first, start, "right") - 1
+                if passing is not None:
                     bit = _filter_place(window)
                     hit = passing[bit >> 3] >> (bit & 7) & 1 == 1
-                    start, window = start[hit], window[hit]
-                rows += [i] * len(start)
-                places += start.tolist()
-                hashes += window.view(np.int64).tolist()
-                for low in start + found.first[i]:
-                    span = slice(low, low + WINDOW)
-                    values.append(found.word[span][found.slot[span]].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch[key].take(pa.array(rows, pa.int64())), pa.array(places, pa.int64()), pa.array(hashes, pa.int64()),
-                 pa.array(values, pa.list_(pa.int64()))], [key, "place", "window", "slots"])
+                else:
+                    hit = np.minimum(lengths[rows], WINDOW) == size
+                start, window, changing, rows = start[hit], window[hit], changing[hit], rows[hit]
+                names = [found.word[low:low + size][found.slot[low:low + size]].view(np.int64) if template else None
+                         for low, template in zip(start.tolist(), changing.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch[key].take(pa.array(rows)), pa.array(start - found.first[rows]), pa.array(np.full(len(rows), size)),
+                     pa.array(window.view(np.int64)), pa.array(names, pa.list_(pa.int64()))], [key, "place", "length", "window", "names"])
 
     kind = dict(texts.dtypes)[key]
-    return texts.select(key, "text").mapInArrow(cut, f"{key} {kind}, place bigint, window bigint, slots array<bigint>")
+    return texts.select(key, "text").mapInArrow(cut, f"{key} {kind}, place bigint, length bigint, window bigint, names array<bigint>")
 
 
 def _bitmap(windows_: DataFrame) -> np.ndarray:
@@ -143,21 +153,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> Da
     Per pair: ``doc_id``, ``item_id``, ``n_words`` (of the item, found in the
     document) and ``coverage`` (their share of the item).  A pair counts from
     ``min_words`` matching words on, or half of a shorter item.  Items of fewer
-    than 8 words are too short to tell and match nothing, as do null texts and
-    rows without an id.  Repeated rows of either table change nothing; other
-    columns are not read.
+    than 8 words must occur whole, however short; ``n_words`` tells them apart.
+    Null texts and rows without an id match nothing.  Repeated rows of either
+    table change nothing; other columns are not read.
     """
     items = benchmark.where("item_id is not null").select("item_id", "text").distinct()
-    asked = store(template_windows(items, "item_id"), "benchmark")
-    sizes = asked.groupBy("item_id").agg((F.max("place") + WINDOW).alias("size"))
-    said = template_windows(docs.where("doc_id is not null"), "doc_id", _bitmap(asked))
-    pairs = F.arrays_zip(F.col("asked_slots").alias("asked"), F.col("slots").alias("said"))
-    met = said.join(asked.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("asked_slots")), "window")
-    runs = (met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("offset"))
-            .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")))
-    steady = runs.where("size(values) = size(array_distinct(values.asked)) and size(values) = size(array_distinct(values.said))")
-    covered = F.array_distinct(F.flatten(F.collect_set(F.flatten(F.transform("places", lambda p: F.sequence(p, p + WINDOW - 1))))))
-    return (steady.groupBy("doc_id", "item_id").agg(F.size(covered).cast("bigint").alias("n_words")).join(sizes, "item_id")
+    asked = store(text_windows(items, "item_id"), "benchmark")
+    sizes = asked.groupBy("item_id").agg(F.max(F.col("place") + F.col("length")).alias("size"))
+    lengths = sorted(row.length for row in asked.select("length").distinct().collect())
+    said = text_windows(docs.where("doc_id is not null"), "doc_id", lengths, _bitmap(asked)).drop("length")
+    pairs = F.arrays_zip(F.col("asked_names").alias("asked"), F.col("names").alias("said"))
+    met = said.join(asked.select("item_id", "window", "length", F.col("place").alias("item_place"), F.col("names").alias("asked_names")), "window")
+    runs = (met.groupBy("doc_id", "item_id", "length", (F.col("place") - F.col("item_place")).alias("offset"))
+            .agg(F.collect_set(F.when(F.col("names").isNull(), F.col("item_place"))).alias("equal"),
+                 F.collect_set(F.when(F.col("names").isNotNull(), F.col("item_place"))).alias("changed"),
+                 F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")))
+    steady = F.expr("size(values) = size(array_distinct(values.asked)) and size(values) = size(array_distinct(values.said))")
+    placed = runs.withColumn("places", F.when(steady, F.concat("equal", "changed")))
+    covered = F.array_distinct(F.flatten(F.collect_set(F.flatten(F.transform("places", lambda p: F.sequence(p, p + F.col("length") - 1))))))
+    return (placed.groupBy("doc_id", "item_id").agg(F.size(covered).cast("bigint").alias("n_words")).join(sizes, "item_id")
             .where(F.col("n_words") >= F.least(F.lit(min_words), F.ceil(F.col("size") / 2)))
             .select("doc_id", "item_id", "n_words", (F.col("n_words") / F.col("size")).alias("coverage")))
 
