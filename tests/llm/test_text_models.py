@@ -73,6 +73,17 @@ def test_leaks_of_short_questions_and_of_many_numbers(spark):
     assert leaks(spark, asked, said) == {(0, 0): 12, (1, 1): 6, (2, 2): 3}
 
 
+def test_leaks_despite_conflicting_values(spark):
+    # Made-up benchmark questions.
+    question = "if there are {} apples and {} pears in the basket how many pieces of fruit does it hold"
+    passage = f"in the year 1900 {prose(3, 20)} and again 1900 {prose(4, 20)} with Anna {prose(5, 20)} then Anna {prose(6, 20)}"
+    asked = [question.format(3, 5), question.format(5, 5).replace("basket", "bowl"), passage]
+    said = [question.format(4, 4), question.format(3, 4).replace("basket", "bowl"), passage.replace("again 1900", "again 1901").replace("then Anna", "then Clara")]
+    found = leaks(spark, asked, said)
+    assert {(0, 0), (1, 1), (2, 2)} <= set(found)
+    assert found[0, 0] == found[1, 1] == len(question.split()) and found[2, 2] >= 80
+
+
 def test_patience_alignment():
     assert increasing([3, 1, 2, 5, 4]) in ([1, 2, 3], [1, 2, 4]) and increasing([]) == []
     assert align("a b c d e f".split(), "x a b y d c e f".split()) in (

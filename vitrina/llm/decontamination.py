@@ -2,8 +2,9 @@
 
 Numbers, names and units become typed placeholders, so a question asked again
 with other values keeps its template.  Windows of words are joined by hash, both
-as they are and as templates.  A match counts if every value of the question stands for one value
-of the document throughout, and the other way round.
+as they are and as templates.  Equal words always count; equal templates count if
+every name of the question stands for one name of the document throughout, and
+the other way round.  Numbers may coincide by chance, so they are free.
 """
 
 from __future__ import annotations
@@ -108,7 +109,7 @@ def _filter_place(hashes: np.ndarray) -> np.ndarray:
 
 def text_windows(texts: DataFrame, key: str, sizes: list[int] | None = None, passing: np.ndarray | None = None) -> DataFrame:
     """Windows of ``text`` per row of ``texts``: ``window`` hash, ``place`` and
-    ``length`` in words, and ``names``, the hashed values behind a template's
+    ``length`` in words, and ``names``, the hashed names behind a template's
     placeholders, null where the words themselves are hashed.
 
     Windows have each of ``sizes``; without these WINDOW words, or all words of a
@@ -127,7 +128,7 @@ def text_windows(texts: DataFrame, key: str, sizes: list[int] | None = None, pas
                 else:
                     hit = np.minimum(lengths[rows], WINDOW) == size
                 start, window, changing, rows = start[hit], window[hit], changing[hit], rows[hit]
-                names = [found.word[low:low + size][found.slot[low:low + size]].view(np.int64) if template else None
+                names = [found.word[low:low + size][found.name[low:low + size]].view(np.int64) if template else None
                          for low, template in zip(start.tolist(), changing.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch[key].take(pa.array(rows)), pa.array(start - found.first[rows]), pa.array(np.full(len(rows), size)),
@@ -169,7 +170,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> Da
                  F.collect_set(F.when(F.col("names").isNotNull(), F.col("item_place"))).alias("changed"),
                  F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")))
     steady = F.expr("size(values) = size(array_distinct(values.asked)) and size(values) = size(array_distinct(values.said))")
-    placed = runs.withColumn("places", F.when(steady, F.concat("equal", "changed")))
+    placed = runs.withColumn("places", F.when(steady, F.concat("equal", "changed")).otherwise(F.col("equal")))
     covered = F.array_distinct(F.flatten(F.collect_set(F.flatten(F.transform("places", lambda p: F.sequence(p, p + F.col("length") - 1))))))
     return (placed.groupBy("doc_id", "item_id").agg(F.size(covered).cast("bigint").alias("n_words")).join(sizes, "item_id")
             .where(F.col("n_words") >= F.least(F.lit(min_words), F.ceil(F.col("size") / 2)))
