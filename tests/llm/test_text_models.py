@@ -20,24 +20,30 @@ def test_scores_equal_a_plain_kneser_ney_model(spark, tmp_path):
     found = by_id(score_documents(docs(spark, rows), str(tmp_path)))
     training = [tokens(text) for i, text in rows if not found[i].held_out]
     words = Counter(word for text in training for word in text)
-    pairs = Counter(pair for text in training for pair in zip([None, *text], text))
+    triples = Counter(triple for text in training for triple in zip([None, None, *text], [None, *text], text))
+    pairs = Counter(triple[1:] for triple in triples)
     second = Counter(b for _, b in pairs)
     total, taken = Counter(), defaultdict(float)
-    high, low = (discounts([sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)]) for counts in (pairs, second))
-    for (a, _), n in pairs.items():
-        total[a] += n
-        taken[a] += high[min(n, 3)]
+    highest, high, low = (discounts([sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)]) for counts in (triples, pairs, second))
+    for counts, cut in ((triples, highest), (pairs, high)):
+        for found_words, n in counts.items():
+            total[found_words[:-1]] += n
+            taken[found_words[:-1]] += cut[min(n, 3)]
     unseen = sum(low[min(n, 3)] for n in second.values()) / len(pairs) / (len(words) + 1)
 
-    def chance(a, b):
-        alone = (second[b] - low[min(second[b], 3)]) / len(pairs) + unseen
-        return (pairs[a, b] - high[min(pairs[a, b], 3)] + taken[a] * alone) / total[a] if a in total else alone
+    def chance(a, b, c):
+        found = (second[c] - low[min(second[c], 3)]) / len(pairs) + unseen
+        for context, counts, cut in (((b,), pairs, high), ((a, b), triples, highest)):
+            if context in total:
+                n = counts[*context, c]
+                found = (n - cut[min(n, 3)] + taken[context] * found) / total[context]
+        return found
 
-    assert abs(sum(chance(None, word) for word in [*words, "unknown"]) - 1) < 1e-9
+    assert abs(sum(chance(None, None, word) for word in [*words, "unknown"]) - 1) < 1e-9
     size = sum(words.values())
     for i, text in rows:
         text, row = tokens(text), found[i]
-        assert row.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip([None, *text], text)), rel=1e-5)
+        assert row.score == pytest.approx(sum(math.log10(chance(*triple)) for triple in zip([None, None, *text], [None, *text], text)), rel=1e-5)
         assert row.base_score == pytest.approx(sum(math.log10((words[b] + 0.1) / (size + 0.1 * (len(words) + 1))) for b in text))
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(text), sum(b in words for b in text), size)
 

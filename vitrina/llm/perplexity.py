@@ -1,6 +1,6 @@
 """Log-probabilities of texts under an interpolated modified Kneser-Ney model.
 
-Spark counts words and word pairs of the training documents.  The counts lie in
+Spark counts words and word triples of the training documents.  The counts lie in
 sorted hash arrays on a shared, mounted folder; workers map them into memory
 and read only the pages they touch, so the model may exceed a worker's memory.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.array_files import Shards, find, local_path, take, write_arrays
 from vitrina.llm.samples import in_fold
+from vitrina.llm.stored import store
 from vitrina.llm.words import Words, mix, pieces
 from vitrina.session import scratch_dir, shuffle_partitions
 
@@ -47,11 +48,10 @@ class Vocabulary(NamedTuple):
         """Values at ids; 0 for unknown words."""
         return take(stems, ids % self.shards, np.where(ids < 0, -1, ids // self.shards), name, kind)
 
-    def pair_shard(self, context: np.ndarray, word: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Pairs of a context lie together, those of a frequent one in several
-        shards in proportion to its count."""
-        spread = 1 + 4 * count * self.shards // max(self.tokens, 1)
-        return (mix((context + word % spread).astype(np.uint64)) % np.uint64(self.shards)).astype(np.int64)
+
+def _triple_keys(contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """A 63-bit hash of each word after its two words of context."""
+    return (mix(mix(contexts.astype(np.uint64)) + ids.astype(np.uint64)) >> np.uint64(1)).view(np.int64)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,13 +108,17 @@ def learn_vocabulary(texts: DataFrame, folder: str) -> Vocabulary:
 
 
 class Model(NamedTuple):
-    """``pairs``: counts of word pairs; ``weights``: per word id its ``low``
-    probability without context, and as context its ``total`` count and the
-    ``mass`` taken off its pairs by ``discounts``."""
+    """``triples``: counts of word triples.  ``pairs``: per word pair the number
+    of words before it as ``count``, and as context its ``total`` count and the
+    ``mass`` taken off its triples by ``triple_discounts``.  ``weights``: per word
+    id its ``low`` probability without context, and as context the same of its
+    pairs by ``discounts``."""
 
     words: Vocabulary
+    triples: Shards
     pairs: Shards
     weights: Shards
+    triple_discounts: tuple[float, ...]
     discounts: tuple[float, ...]
     unseen: float
 
@@ -132,10 +136,12 @@ def discounts(counts: list[int]) -> tuple[float, ...]:
 
 
 def _pair_statistics(part: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Per word id: as context its pairs seen once, twice and more often and
+    """Per word id: as context its pairs found after one, two and more words and
     their total; as second word its number of contexts.  Id -1 carries how many
-    pairs were seen once to four times."""
-    context, word, count = part["pair"] >> 32, part["pair"] & (2**32 - 1), part["count"]
+    pairs were found after one to four words."""
+    real = part["count"] > 0
+    pair, count = part["pair"][real], part["count"][real]
+    context, word = pair >> 32, pair & (2**32 - 1)
     ids, place = np.unique(context, return_inverse=True)
     tally = [np.bincount(place, test).astype(np.int64) for test in (count == 1, count == 2, count > 2, count)]
     seconds, contexts = np.unique(word, return_counts=True)
@@ -151,20 +157,42 @@ def learn_model(texts: DataFrame, folder: str) -> Model:
     words = learn_vocabulary(texts, folder)
     end = int(words.ids(np.array([END]))[0])
 
-    def pairs(column: pa.Array) -> np.ndarray:
-        tokens, starts = _tokens(column)
-        ids = words.ids(tokens)
-        return _contexts(ids, starts, end) << 32 | ids
-
-    def placed(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        context = keys >> 32
-        shard = words.pair_shard(context, keys & (2**32 - 1), words.read(words.stems, context, "count", "i8"))
-        return pa.RecordBatch.from_pydict({"shard": shard.astype(np.int32), "pair": keys, "count": counts})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summed() -> pa.RecordBatch:
+            contexts, pairs = (np.concatenate(column) for column in zip(*kept))
+            keys, at, counts = np.unique(_triple_keys(contexts, pairs & (2**32 - 1)), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_pydict({"triple": keys, "context": contexts[at], "pair": pairs[at], "count": counts})
 
-    rows = (_counted(texts, pairs, placed, "shard int, pair bigint, count bigint").repartition(words.shards, "shard")
-            .groupBy("shard", "pair").agg(F.sum("count").alias("count")).sortWithinPartitions("shard", "pair"))
+        kept, size = [], 0
+        for batch in pieces(batches, "text"):
+            tokens, starts = _tokens(batch["text"])
+            ids = words.ids(tokens)
+            before = _contexts(ids, starts, end)
+            kept.append((_contexts(before, starts, end) << 32 | before, before << 32 | ids))
+            size += len(ids)
+            if size > FLUSH_TOKENS:
+                yield summed()
+                kept, size = [], 0
+        if kept:
+            yield summed()
+
+    triples = store(texts.mapInArrow(count, "triple bigint, context bigint, pair bigint, count bigint")
+                    .groupBy("triple", "context", "pair").agg(F.sum("count").alias("count")), "triples")
+    times = [F.col("count") == 1, F.col("count") == 2, F.col("count") > 2]
+    highest = discounts(list(triples.agg(*(F.count_if(F.col("count") == n) for n in (1, 2, 3, 4))).first()))
+    triple_stems, _ = write_arrays(triples.select((F.col("triple") % words.shards).cast("int").alias("shard"), "triple", "count")
+                                   .repartition(words.shards, "shard").sortWithinPartitions("shard", "triple"),
+                                   {"triple": "i8", "count": "i4"}, f"{folder}/triples")
+
+    taken = sum(F.when(test, discount).otherwise(0.0) for test, discount in zip(times, highest[1:]))
+    ends = triples.select("pair", F.lit(1).alias("count"), F.lit(0).alias("total"), F.lit(0.0).alias("mass")).union(
+        triples.select("context", F.lit(0), "count", taken))
+    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit(2**32 - 1))
+    rows = (ends.groupBy("pair").agg(*(F.sum(name).alias(name) for name in ("count", "total", "mass")))
+            .withColumn("shard", ((first + second) % words.shards).cast("int"))
+            .repartition(words.shards, "shard").sortWithinPartitions("shard", "pair"))
     fields = ["once", "twice", "more", "total", "contexts"]
-    stems, parts = write_arrays(rows, {"pair": "i8", "count": "i4"}, f"{folder}/pairs", _pair_statistics,
+    stems, parts = write_arrays(rows, {"pair": "i8", "count": "i4", "total": "i8", "mass": "f4"}, f"{folder}/pairs", _pair_statistics,
                                 ", ".join(f"{name} bigint" for name in ["id", *fields]))
     seen = parts.where("id = -1").agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in fields[:4])).first()
     high = discounts(list(seen))
@@ -179,20 +207,33 @@ def learn_model(texts: DataFrame, folder: str) -> Model:
     weights = known.select("shard", "id", ((F.col("contexts") - taken) / kinds + unseen).alias("low"), "total",
                            (high[1] * F.col("once") + high[2] * F.col("twice") + high[3] * F.col("more")).alias("mass"))
     weight_stems, _ = write_arrays(weights.sortWithinPartitions("shard", "id"), {"low": "f4", "total": "i8", "mass": "f4"}, f"{folder}/weights")
-    return Model(words, stems, weight_stems, high, unseen)
+    return Model(words, triple_stems, stems, weight_stems, highest, high, unseen)
 
 
-def _probabilities(model: Model, ids: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """P(word | context), interpolated with the probability without context."""
+def _probabilities(model: Model, ids: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
+    """P(word | two words before), interpolated with those of less context."""
     words = model.words
+
+    def place(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shard = (first + second) % words.shards
+        found = find(model.pairs, shard, first << 32 | np.maximum(second, 0), "pair")
+        return shard, np.where((first < 0) | (second < 0), -1, found)
+
+    def interpolated(seen: np.ndarray, taken: tuple[float, ...], total: np.ndarray, mass: np.ndarray, low: np.ndarray) -> np.ndarray:
+        kept = seen - np.array(taken)[np.minimum(seen, 3)]
+        return np.where(total > 0, (kept + mass * low) / np.maximum(total, 1), low)
+
+    before = _contexts(ids, starts, end)
+    earlier = _contexts(before, starts, end)
     low = np.where(ids < 0, model.unseen, words.read(model.weights, ids, "low", "f4"))
-    total = words.read(model.weights, contexts, "total", "i8")
-    mass = words.read(model.weights, contexts, "mass", "f4")
-    pair = np.where((ids < 0) | (contexts < 0), -1, contexts << 32 | np.maximum(ids, 0))
-    shard = words.pair_shard(contexts, ids, counts)
-    seen = take(model.pairs, shard, np.where(pair < 0, -1, find(model.pairs, shard, pair, "pair")), "count", "i4")
-    kept = seen - np.array(model.discounts)[np.minimum(seen, 3)]
-    return np.where(total > 0, (kept + mass * low) / np.maximum(total, 1), low)
+    middle = interpolated(take(model.pairs, *place(before, ids), "count", "i4"), model.discounts,
+                          words.read(model.weights, before, "total", "i8"), words.read(model.weights, before, "mass", "f4"), low)
+    context = place(earlier, before)
+    keys = _triple_keys(earlier << 32 | np.maximum(before, 0), ids)
+    shard = keys % words.shards
+    known = (ids >= 0) & (context[1] >= 0)
+    seen = take(model.triples, shard, np.where(known, find(model.triples, shard, keys, "triple"), -1), "count", "i4")
+    return interpolated(seen, model.triple_discounts, take(model.pairs, *context, "total", "i8"), take(model.pairs, *context, "mass", "f4"), middle)
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -206,10 +247,8 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             distinct, place = np.unique(tokens, return_inverse=True)
             distinct_ids = words.ids(distinct)
             ids, counts = distinct_ids[place], words.read(words.stems, distinct_ids, "count", "i8")[place]
-            contexts = _contexts(ids, starts, int(end[0]))
-            context_counts = _contexts(counts, starts, int(words.read(words.stems, end, "count", "i8")[0]))
             base = np.log10((counts + 0.1) / (words.tokens + 0.1 * (words.size + 1)))
-            found = np.log10(_probabilities(model, ids, contexts, context_counts))
+            found = np.log10(_probabilities(model, ids, starts, int(end[0])))
             sums = [np.add.reduceat(values, starts[:-1]) for values in (base, found, (counts > 0).astype(np.int64))]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["held_out"], pa.array(np.diff(starts)), pa.array(sums[2]), pa.array(np.full(len(starts) - 1, words.tokens)),
