@@ -24,9 +24,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text resembles one of the corpus's languages at all."""
+    """Documents about as close to one of the corpus's languages as its own texts."""
     judged = language_model(docs)(F.col("text"))
-    return docs.where(F.when(judged["lang_pred"] == UNKNOWN, 0.0).otherwise(judged["score"]) > 0)
+    return docs.where((judged["lang_pred"] != UNKNOWN) & (judged["closeness"] >= judged["least"]))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ PROFILE = 400
 #: Characters counted at once, which bounds memory for long texts.
 CHUNK = 1_000_000
 UNKNOWN = "und"
+#: Texts a language, and their first characters, that show how close its texts come.
+SHOWN, HEADS = 100, (4, 8, 16, 32, 64, 128, 512, 50_000)
 
 SPACE = 32
 
@@ -71,36 +73,58 @@ def profile(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def fit_language(sample: list[tuple[str, str]]) -> Callable[[Column], Column]:
     """Learn profiles from (language, text) pairs and return a column function
-    giving ``lang_pred`` and ``score`` of a text as a struct."""
+    giving ``lang_pred``, ``score``, ``closeness`` and ``least`` of a text as a
+    struct.
+
+    ``closeness`` is 1 if the best profile has the text's n-grams in the same
+    places and 0 if it has none.  Short texts come closer than long ones, so
+    ``least`` is half of what is usual for texts of that language with as many
+    distinct n-grams; a text below it is hardly in any of the languages.
+    """
     texts = defaultdict(list)
     for language, text in sample:
         texts[language].append(text)
     profiles = {name: profile(*_ngrams("\n".join(texts[name]))) for name in sorted(texts)}
     names = [name for name, grams in profiles.items() if len(grams)]
     if not names:
-        return lambda text: F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return lambda text: F.struct(F.lit(UNKNOWN).alias("lang_pred"), *(F.lit(0.0).alias(name) for name in ("score", "closeness", "least")))
     vocabulary = np.unique(np.concatenate([profiles[name] for name in names]))
     places = np.full((len(vocabulary) + 1, len(names)), -1, np.int64)
     for i, name in enumerate(names):
         grams = profiles[name]
         places[np.searchsorted(vocabulary, grams), i] = np.arange(len(grams))
 
-    def judge(text: str | None) -> tuple[str, float]:
-        grams = profile(*_ngrams(text or ""))
-        if not len(grams):
-            return UNKNOWN, 0.0
+    def near_profiles(grams: np.ndarray) -> np.ndarray:
         at = np.searchsorted(vocabulary, grams)
         at[vocabulary[np.minimum(at, len(vocabulary) - 1)] != grams] = len(vocabulary)
         found = places[at]
         apart = np.where(found < 0, PROFILE, np.abs(found - np.arange(len(grams))[:, None])).sum(0)
-        near = 1 - apart / (PROFILE * len(grams))
+        return 1 - apart / (PROFILE * len(grams))
+
+    sizes = np.arange(PROFILE.bit_length() + 1)
+    least = np.zeros((len(names), len(sizes)))
+    for i, name in enumerate(names):
+        shown = defaultdict(list)
+        for text in texts[name][:SHOWN]:
+            for head in {text[:size] for size in HEADS}:
+                if len(grams := profile(*_ngrams(head))):
+                    shown[len(grams).bit_length()].append(near_profiles(grams)[i])
+        known = sorted(shown)
+        least[i] = np.interp(sizes, known, [np.median(shown[size]) / 2 for size in known])
+
+    def judge(text: str | None) -> tuple[str, float, float, float]:
+        grams = profile(*_ngrams(text or ""))
+        if not len(grams):
+            return UNKNOWN, 0.0, 0.0, 0.0
+        near = near_profiles(grams)
         best = int(np.argmax(near))
-        return names[best], float(near[best] / near.sum()) if near[best] > 0 else 0.0
+        score = float(near[best] / near.sum()) if near[best] > 0 else 0.0
+        return names[best], score, float(near[best]), float(least[best, len(grams).bit_length()])
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, closeness double, least double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([judge(text) for text in batch], columns=["lang_pred", "score"])
+            yield pd.DataFrame([judge(text) for text in batch], columns=["lang_pred", "score", "closeness", "least"])
     return identify
 
 
