@@ -30,10 +30,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the
-    smallest doc_id.  Rows that repeat that id stay with it."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, of those with the smallest doc_id.
+
+    A doc_id may stand for several texts, so each text of it is judged by itself.
+    Rows without a doc_id all stay.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    judged = near_duplicates(docs.select(key.alias("doc_id"), "text")).where("doc_id is not null")
+    marked = store(judged.groupBy(F.col("doc_id").alias("key")).agg(F.min("kept").alias("kept"), F.count("*").alias("copies"))
+                   .where("not kept or copies > 1"), "copies")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    repeated = rows.join(marked.where("kept"), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(marked, "key", "left_anti").union(repeated).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 import os
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import keep_known_languages, keep_one_copy
 from tests.conftest import data_dir
+from tests.llm.helpers import docs as documents
+from tests.llm.helpers import prose
 
 FOREIGN = [
     "Wszyscy ludzie rodzą się wolni i równi pod względem swojej godności i swoich praw.",
@@ -16,3 +18,13 @@ def test_only_unlearned_languages_are_left_out(spark):
     more = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(KNOWN + FOREIGN)], docs.schema)
     kept = {row.doc_id for row in keep_known_languages(spark, docs.union(more), "").select("doc_id").collect()}
     assert kept == {row.doc_id for row in docs.select("doc_id").collect()} | {-1, -2, -3}
+
+
+def test_one_row_of_repeated_documents_and_every_text_of_an_id(spark):
+    first, second, third = (prose(i, 60) for i in (1, 2, 3))
+    rows = [(1, first), (1, first), (2, first), (2, second), (3, third), (None, third), (None, third), (4, None), (4, None), (5, "")]
+    docs = documents(spark, rows)
+    kept = keep_one_copy(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted(((row.doc_id or 0, row.text) for row in kept.collect()), key=str)
+    assert found == sorted([(1, first), (2, second), (3, third), (0, third), (0, third), (4, None), (5, "")], key=str)
