@@ -41,6 +41,13 @@ def test_archives_give_pages_back(spark, tmp_path):
     assert {i: row.refers_to for i, row in found.items() if row.record_type == "revisit"} == {3: "1", 7: "1"}
 
 
+def test_a_copy_does_not_hide_another_version_of_its_page(spark, tmp_path):
+    copied, own = "<p>copied</p>" * 20, "<p>own</p>" * 40
+    rows = [(1, "http://a", copied, None), (2, "http://b", copied, None), (2, "http://b", own, None)]
+    found = archive_pages(spark.createDataFrame(rows, PAGES), str(tmp_path)).collect()
+    assert sorted((row.page_id, row.refers_to or "", (row.payload or b"").decode()) for row in found) == [("1", "", copied), ("2", "", own), ("2", "1", "")]
+
+
 def test_each_record_is_a_member(spark, tmp_path):
     rows = spark.createDataFrame([(i, "http://a", f"page {i}".encode(), "0", None) for i in range(5)],
                                  "page_id bigint, url string, payload binary, digest string, refers_to string").coalesce(1)

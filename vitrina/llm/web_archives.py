@@ -211,8 +211,8 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).withColumn("digest", F.sha2("payload", 256))
     long = rows.where(F.octet_length("payload") >= LEAST_REVISIT).select("page_id", "digest")
     firsts = long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    revisits = store(long.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct(), "revisits")
-    archives = write_archives(rows.join(revisits, "page_id", "left"), f"{folder}/whole")
+    revisits = store(long.join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
+    archives = write_archives(rows.join(revisits, ["page_id", "digest"], "left"), f"{folder}/whole")
     return read_records(normalise_archives(archives, f"{folder}/records"))
 
 
