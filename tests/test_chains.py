@@ -44,3 +44,18 @@ def test_chains_equal_a_plain_walk(spark):
             reached[url] = (min(least, depth), count + jobs[start])
     found = graph.reached(spark.createDataFrame(list(jobs.items()), "start string, jobs long"))
     assert {row.url: (row.depth, row.jobs) for row in found.collect()} == reached
+
+
+def test_long_chains_and_cycles_keep_few_partitions(spark, monkeypatch):
+    from vitrina.operators import chains
+    stored = []
+
+    def counted(df, materialize=chains.materialize):
+        stored.append(materialize(df))
+        return stored[-1]
+    monkeypatch.setattr(chains, "materialize", counted)
+    pages = [(f"p{i:04}", True, 1, f"p{i + 1:04}") for i in range(700)] + [(f"q{i:04}", True, 1, f"q{(i * 7 + 1) % 300:04}") for i in range(300)]
+    graph = PageGraph(spark.createDataFrame(pages, LINKS))
+    found = graph.chain_ends(spark.createDataFrame([("p0000",), ("q0000",)], "start string")).collect()
+    assert {(row.start, row.chain_pages, row.ends) for row in found} == {("p0000", 700, "missing"), ("q0000", len(walk({u: p for u, *p in pages}, "q0000")[0]), "cycle")}
+    assert len(stored) > 15 and max(df.rdd.getNumPartitions() for df in stored) <= 2 * spark.sparkContext.defaultParallelism

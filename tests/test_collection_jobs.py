@@ -60,14 +60,20 @@ def test_strict_price_fails_on_unreadable_values_even_when_counting(spark):
         rj.price_strict(spark, data_dir("sf0.01")).count()
 
 
-def test_previous_row_across_time_buckets(spark):
-    from vitrina.operators.sequences import with_previous
-    rows = [("a", "t1", 1, 10.0), ("a", "t1", 2, 11.0), ("a", "t2", 0, 12.0), ("a", "t4", 5, 13.0),
-            ("b", "t2", 3, 1.0), ("b", "t3", 1, 2.0), ("b", "t3", 2, 2.0)]
-    df = spark.createDataFrame(rows, "k STRING, t STRING, id INT, v DOUBLE")
-    got = {r.id if r.k == "a" else -r.id: r.prev_v
-           for r in with_previous(df, ["k"], "t", "id", ["v"]).collect()}
-    assert got == {1: None, 2: 10.0, 0: 11.0, 5: 12.0, -3: None, -1: 1.0, -2: 2.0}
+def test_latest_value_before_spans_tasks(spark):
+    import random
+
+    from vitrina.operators.sequences import in_ranges, latest_before
+    rng = random.Random(3)
+    rows = [("hot" if i % 3 else f"k{i % 50:02}", i // 2, i, float(i) if rng.random() < 0.001 or i % 3 == 0 else None) for i in range(20_000)]
+    rows += [(None, 1, 1, 5.0), (None, 2, 2, None)]
+    df = spark.createDataFrame(rows, "k STRING, t INT, id INT, v DOUBLE").repartition(7)
+    last, want = {}, {}
+    for k, _, i, v in sorted(rows, key=lambda r: (r[1], r[2])):
+        want[k, i] = last.get(k)
+        last[k] = last.get(k) if v is None else v
+    assert {(r.k, r.id): r.before for r in latest_before(df, ["k"], ["t", "id"], df.v, "before").collect()} == want
+    assert in_ranges(df.where("k = 'hot'"), ["k", "t", "id"]).select("_part").distinct().count() > 4
 
 
 def test_exact_percentiles_split_a_hot_group(spark):

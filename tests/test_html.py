@@ -109,3 +109,13 @@ def test_links_survive_bare_references_and_apostrophes(markup, href):
 def test_a_cut_tag_of_any_length_is_dropped():
     doc = parse_html('<p class="price_color">£5.00<a title="' + "x" * 5000)
     assert doc.find(cls="price_color").rendered_text() == "£5.00"
+
+
+def test_deep_nesting_takes_time_in_line_with_size():
+    import time
+    start = time.monotonic()
+    doc = parse_html("<div>" * 200_000 + "end")
+    assert len(doc.nodes) == 200_000 and doc.find(cls="missing") is None
+    assert digest_page(BASE, "<p>" * 100_000 + "<b>" * 100_000)["cards"] == []
+    # Searching all open elements for each tag would take many minutes.
+    assert time.monotonic() - start < 60

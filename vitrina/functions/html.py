@@ -16,6 +16,8 @@ HTML itself never travels past the parse.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from html import unescape
 from html.entities import html5
 from urllib.parse import urljoin
@@ -30,7 +32,7 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that bound the search for an open element to close.
 SCOPE = frozenset(("applet", "caption", "html", "table", "td", "th", "marquee", "object",
                    "template", "button"))
-LIST_SCOPE = SCOPE | {"ol", "ul"}
+LISTS = frozenset(("ol", "ul"))
 # Elements whose text is not rendered.
 HIDDEN = frozenset(("script", "style", "template", "noscript", "head"))
 # Elements rendered on a line of their own.
@@ -41,6 +43,7 @@ RAW_TEXT = frozenset(("script", "style"))
 ESCAPABLE_RAW_TEXT = frozenset(("title", "textarea"))
 
 _ASCII_WS = re.compile(r"[ \t\n\f\r]+")
+_CLASS = re.compile("class", re.I)
 # One markup token: a comment (an unterminated one runs to the end), a
 # declaration or processing instruction, an end tag, a start tag whose
 # attribute values may hold a quoted ">" (a quote opens only after "="), or a
@@ -59,35 +62,49 @@ _RAW_END = {tag: re.compile(r"</%s(?=[\t\n\f\r />]|\Z)" % tag, re.I)
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    """An element.  ``nodes`` holds all elements of the page in document order;
+    this one's descendants follow it there, up to place ``last``."""
 
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
+    __slots__ = ("tag", "raw", "children", "parent", "nodes", "place", "last", "_attrs")
+
+    def __init__(self, tag: str, raw: str, parent: "Node | None", nodes: "list[Node]"):
         self.tag = tag
-        self.attrs = attrs
+        self.raw = raw
         self.children: list = []
         self.parent = parent
+        self.nodes = nodes
+        self.place = self.last = len(nodes) if parent else -1
+        self._attrs = None
+
+    @property
+    def attrs(self) -> dict:
+        if self._attrs is None:
+            self._attrs = _attributes(self.raw)
+        return self._attrs
 
     def classes(self) -> list[str]:
-        value = self.attrs.get("class")
+        value = self.attrs.get("class") if _CLASS.search(self.raw) else None
         return _ASCII_WS.split(value.strip(" \t\n\f\r")) if value else []
 
     def has_class(self, token: str) -> bool:
         return token in self.classes()
 
-    def iter(self):
+    def iter(self) -> "list[Node]":
         """Descendant elements in document order (pre-order), not self."""
-        stack = [c for c in reversed(self.children) if isinstance(c, Node)]
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(c for c in reversed(node.children) if isinstance(c, Node))
+        return self.nodes[self.place + 1:self.last + 1]
 
     def find(self, tag: str | None = None, cls: str | None = None) -> "Node | None":
-        for node in self.iter():
+        for place in range(self.place + 1, self.last + 1):
+            node = self.nodes[place]
             if (tag is None or node.tag == tag) and (cls is None or node.has_class(cls)):
                 return node
         return None
 
+    def first_of(self, places: list[int]) -> "Node | None":
+        """The first descendant whose place is among the ascending ``places``."""
+        i = bisect_right(places, self.place)
+        return self.nodes[places[i]] if i < len(places) and places[i] <= self.last else None
+
     def raw_text(self) -> str:
         parts: list[str] = []
         stack: list = list(reversed(self.children))
@@ -116,51 +133,62 @@ class Node:
 
 
 class _TreeBuilder:
-    """Builds the element tree from start tags, end tags and text."""
+    """Builds the element tree from start tags, end tags and text.
+
+    ``open`` has the depths of the open elements of each tag, so finding one
+    takes the same time at any depth.  Under "/scope" and "/list" are those that
+    bound a search.
+    """
 
     def __init__(self):
-        self.root = Node("#document", {}, None)
+        self.nodes: list[Node] = []
+        self.root = Node("#document", "", None, self.nodes)
         self.stack = [self.root]
-
-    def _open_in_scope(self, tag: str, scope=SCOPE) -> int:
-        for i in range(len(self.stack) - 1, 0, -1):
-            name = self.stack[i].tag
-            if name == tag:
-                return i
-            if name in scope:
-                return -1
-        return -1
-
-    def start(self, tag: str, attrs: dict) -> None:
+        self.open: defaultdict[str, list[int]] = defaultdict(lambda: [0])
+
+    def _close_in_scope(self, tag: str, *bounds: str) -> None:
+        depth = self.open[tag][-1]
+        if depth and all(depth > self.open[bound][-1] for bound in bounds):
+            self.close(depth)
+
+    def close(self, depth: int) -> None:
+        """End all open elements from ``depth`` on."""
+        last = len(self.nodes) - 1
+        for node in self.stack[depth:]:
+            node.last = last
+            self.open[node.tag].pop()
+            if node.tag in SCOPE:
+                self.open["/scope"].pop()
+            elif node.tag in LISTS:
+                self.open["/list"].pop()
+        del self.stack[depth:]
+
+    def start(self, tag: str, raw: str) -> None:
         if tag in CLOSES_P:
-            i = self._open_in_scope("p")
-            if i > 0:
-                del self.stack[i:]
+            self._close_in_scope("p", "/scope")
         if tag == "li":
-            i = self._open_in_scope("li", LIST_SCOPE)
-            if i > 0:
-                del self.stack[i:]
+            self._close_in_scope("li", "/scope", "/list")
         elif tag in ("dd", "dt"):
-            for name in ("dd", "dt"):
-                i = self._open_in_scope(name)
-                if i > 0:
-                    del self.stack[i:]
+            self._close_in_scope("dd", "/scope")
+            self._close_in_scope("dt", "/scope")
         elif tag in HEADINGS and self.stack[-1].tag in HEADINGS:
-            self.stack.pop()
+            self.close(len(self.stack) - 1)
         elif tag == "a":
-            i = self._open_in_scope("a")
-            if i > 0:
-                del self.stack[i:]
-        node = Node(tag, attrs, self.stack[-1])
+            self._close_in_scope("a", "/scope")
+        node = Node(tag, raw, self.stack[-1], self.nodes)
+        self.nodes.append(node)
         self.stack[-1].children.append(node)
         if tag not in VOID:
+            self.open[tag].append(len(self.stack))
+            if tag in SCOPE:
+                self.open["/scope"].append(len(self.stack))
+            elif tag in LISTS:
+                self.open["/list"].append(len(self.stack))
             self.stack.append(node)
 
     def end(self, tag: str) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        if depth := self.open[tag][-1]:
+            self.close(depth)
 
     def text(self, data: str) -> None:
         if data:
@@ -212,18 +240,19 @@ def parse_html(html: str) -> Node:
         if m.start() > pos:
             builder.text(_decode(html[pos:m.start()]))
         pos = m.end()
-        end_tag, start_tag = m.group(1), m.group(2)
+        end_tag, start_tag, attributes = m.groups()
         if end_tag:
             builder.end(end_tag.lower())
         elif start_tag:
             tag = start_tag.lower()
-            builder.start(tag, _attributes(m.group(3)))
+            builder.start(tag, attributes)
             if tag in _RAW_END:
                 close = _RAW_END[tag].search(html, pos)
                 stop = close.start() if close else size
                 body = html[pos:stop]
                 builder.text(body if tag in RAW_TEXT else _decode(body))
                 pos = stop
+    builder.close(0)
     return builder.root
 
 
@@ -240,11 +269,14 @@ def resolve(base: str | None, href: str | None) -> str | None:
         return None
 
 
-def read_card(card: Node, pos: int) -> dict:
-    """One product card: title link, price and name texts, and what is missing."""
-    h3 = card.find("h3")
-    link = h3.find("a") if h3 is not None else None
-    price = card.find(cls="price_color")
+def read_card(card: Node, pos: int, headings: list[int], links: list[int], prices: list[int]) -> dict:
+    """One product card: title link, price and name texts, and what is missing.
+
+    The lists have the places of all h3, links and price elements of the page.
+    """
+    h3 = card.first_of(headings)
+    link = h3.first_of(links) if h3 is not None else None
+    price = card.first_of(prices)
     return {
         "card_pos": pos,
         "card_class": card.attrs.get("class", ""),
@@ -267,22 +299,23 @@ def digest_page(url: str | None, html: str | None, container: str = "product_pod
     title_raw = title.raw_text() if title is not None else None
     first_next = None
     has_next_link = False
-    prices: list[str] = []
-    cards: list[dict] = []
-    for node in doc.iter():
-        if "class" not in node.attrs:
+    prices: list[int] = []
+    cards: list[Node] = []
+    for node in doc.nodes:
+        if not node.raw:
             continue
         classes = node.classes()
         if container in classes:
-            cards.append(read_card(node, len(cards)))
+            cards.append(node)
         if price in classes:
-            prices.append(node.rendered_text())
+            prices.append(node.place)
         if node.tag == "li" and pager in classes:
             link = node.find("a")
             if first_next is None:
                 first_next = (link.attrs.get("href") if link is not None else None, )
             if link is not None:
                 has_next_link = True
+    headings, links = ([node.place for node in doc.nodes if node.tag == tag] for tag in ("h3", "a"))
     next_href = first_next[0] if first_next else None
     return {
         "title_static": title_raw if title_raw else None,
@@ -290,6 +323,6 @@ def digest_page(url: str | None, html: str | None, container: str = "product_pod
         "next_href": next_href,
         "next_url": resolve(url, next_href),
         "has_next_link": has_next_link,
-        "price_texts": prices,
-        "cards": cards,
+        "price_texts": [doc.nodes[place].rendered_text() for place in prices],
+        "cards": [read_card(card, pos, headings, links, prices) for pos, card in enumerate(cards)],
     }

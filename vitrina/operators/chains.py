@@ -2,8 +2,8 @@
 
 Every page has at most one next page.  Joining the table of jumps with itself
 doubles the length of each jump, so the end of a chain of L pages is found in
-log2(L) joins, and no step holds the pages of a chain together.  What still
-jumps once a jump is longer than there are pages leads into a cycle.
+log2(L) joins, and no step holds the pages of a chain together.  Once longer
+jumps neither arrive nor land on fewer pages, they all land on cycles.
 """
 
 from __future__ import annotations
@@ -29,15 +29,20 @@ def _follow(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     heads = edges.select(F.col("url").alias("head"))
     jumps = edges.join(heads, F.col("next_url") == F.col("head"), "left").select(
         "url", F.col("next_url").alias("end"), F.lit(1).cast("long").alias("steps"), F.col("head").isNull().alias("done"))
-    jumps, reach, before = materialize(jumps), 1, None
-    # A round in which no page arrives leaves only pages that lead into cycles;
-    # jumps as long as there are such pages land on the cycles themselves.
-    while (walking := jumps.where("not done").count()) and (walking != before or reach < walking):
-        before = walking
+    jumps, before = materialize(jumps), None
+
+    def state() -> tuple:
+        """Pages that still jump, and how many pages they land on."""
+        return tuple(jumps.where("not done").agg(F.count("*"), F.countDistinct("end")).first())
+
+    # While pages lead up to a cycle, longer jumps land on fewer pages.  Where
+    # that stops, jumping maps the pages landed on onto each other: cycles.
+    while (now := state())[0] and now != before:
+        before = now
         on = jumps.select(F.col("url").alias("via"), F.col("end").alias("further"), F.col("steps").alias("more"), F.col("done").alias("over"))
         longer = jumps.where("not done").join(on, F.col("end") == F.col("via")).select(
             "url", F.col("further").alias("end"), (F.col("steps") + F.col("more")).alias("steps"), F.col("over").alias("done"))
-        jumps, reach = materialize(jumps.where("done").unionByName(longer)), 2 * reach
+        jumps = materialize(jumps.where("done").unionByName(longer))
     return jumps.where("done").drop("done"), jumps.where("not done").drop("done")
 
 
@@ -45,12 +50,14 @@ def cycles(edges: DataFrame, looping: DataFrame) -> DataFrame:
     """Pages on cycles with their ``cycle`` (its smallest url) and its length."""
     on_cycle = looping.select(F.col("end").alias("url")).distinct()
     jumps = materialize(edges.join(on_cycle, "url").select("url", F.col("next_url").alias("end"), F.least("url", "next_url").alias("cycle")))
-    reach, size = 1, jumps.count()
-    while reach < size:
+    # The smallest url of ever longer stretches is that of the whole cycle once
+    # a stretch twice as long has no smaller one, wherever it starts.
+    smaller = True
+    while smaller:
         on = jumps.select(F.col("url").alias("via"), F.col("end").alias("further"), F.col("cycle").alias("other"))
         jumps = materialize(jumps.join(on, F.col("end") == F.col("via")).select(
-            "url", F.col("further").alias("end"), F.least("cycle", "other").alias("cycle")))
-        reach *= 2
+            "url", F.col("further").alias("end"), F.least("cycle", "other").alias("cycle"), (F.col("other") < F.col("cycle")).alias("smaller")))
+        smaller = not jumps.where("smaller").isEmpty()
     lengths = jumps.groupBy("cycle").agg(F.count("*").alias("cycle_length"))
     return materialize(jumps.select("url", "cycle").join(lengths, "cycle"))
 
@@ -107,11 +114,14 @@ class PageGraph:
     def _passed_on(self, edges: DataFrame, values: DataFrame, combine, per_step: int) -> DataFrame:
         """Combine each page's value with those of all pages that lead to it,
         each raised by ``per_step`` a link."""
-        jumps, reach = materialize(edges.select("url", F.col("next_url").alias("end"))), 1
-        size = jumps.count()
-        while reach <= size and not jumps.isEmpty():
+        jumps, reach, before = edges.select("url", F.col("next_url").alias("end")), 1, None
+        while not jumps.isEmpty():
             moved = values.join(jumps, "url").select(F.col("end").alias("url"), (F.col("value") + per_step * reach).alias("value"))
             values = materialize(values.union(moved).groupBy("url").agg(combine("value").alias("value")))
+            # Distances settle even on cycles; sums end with the jumps.
+            now = tuple(values.agg(F.count("*"), F.sum("value")).first()) if per_step else None
+            if now and now == before:
+                break
             on = jumps.select(F.col("url").alias("via"), F.col("end").alias("further"))
-            jumps, reach = materialize(jumps.join(on, F.col("end") == F.col("via")).select("url", F.col("further").alias("end"))), 2 * reach
+            jumps, reach, before = materialize(jumps.join(on, F.col("end") == F.col("via")).select("url", F.col("further").alias("end"))), 2 * reach, now
         return values

@@ -182,15 +182,14 @@ def compared_fetches(fetch_log: DataFrame, counts: Callable[[Column], Column] |
     each of the two pages; ``counts`` picks the cards that take part.
 
     Pages are parsed in one scan and their titles and prices stored.  The order
-    of fetches comes from that copy, split by the hour for a url fetched very
-    often.
+    of fetches comes from that copy.
     """
     titled = F.filter(F.transform("d.cards", lambda c: F.struct(c["title_attr"].alias("title"), c["price_text"].alias("price"))),
                       lambda c: c["title"].isNotNull() & (counts(c) if counts else F.lit(True)))
     stored = materialize(digest(fetch_log.select("page_id", "url", "fetched_at", "html")).filter("has_html")
                          .select("page_id", "url", "fetched_at", titled.alias("cards")))
-    fetches = with_previous(stored.select("page_id", "url", "fetched_at", F.size("cards").alias("cards")), ["url"], "fetched_at",
-                            "page_id", ["page_id", "cards"], time_slice=F.date_trunc("hour", "fetched_at"))
+    fetches = with_previous(stored.select("page_id", "url", "fetched_at", F.size("cards").alias("cards")), ["url"],
+                            ["fetched_at", "page_id"], ["page_id", "cards"])
     fetches = fetches.filter("prev_page_id is not null").drop("cards")
     once = (stored.select("page_id", F.inline("cards")).groupBy("page_id", "title")
             .agg(F.count(F.lit(1)).alias("times"), F.first("price").alias("price")).filter("times = 1").drop("times"))

@@ -165,13 +165,11 @@ def latest_price(df: DataFrame) -> DataFrame:
 def price_changes(df: DataFrame) -> DataFrame:
     """Every change of price between consecutive captures of a title.
 
-    Captures are ordered by capture time, then document id.  The previous
-    capture comes from ``with_previous``, which splits a much-captured title
-    by capture hour instead of sorting all its captures in one task.
+    Captures are ordered by capture time, then document id.  A much-captured
+    title may span several tasks.
     """
     counted = _counted_titles(df).select("item", "categoria", "doc_id", "fecha_captura", "valor")
-    ordered = with_previous(counted, ["item", "categoria"], "fecha_captura", "doc_id", ["valor"],
-                            time_slice=F.substring("fecha_captura", 1, 13))
+    ordered = with_previous(counted, ["item", "categoria"], ["fecha_captura", "doc_id"], ["valor"])
     return (ordered.filter(F.col("prev_valor").isNotNull() & (F.col("prev_valor") != F.col("valor")))
             .select("item", "categoria", "doc_id", "fecha_captura", F.col("prev_valor").alias("old_valor"),
                     F.col("valor").alias("new_valor")))
@@ -215,8 +213,7 @@ def load_history(runs: DataFrame, tried: DataFrame) -> DataFrame:
     counted = (runs.select("load_id", "coleccion", "started_at").join(per_load, "load_id", "left")
                .join(new, "load_id", "left").na.fill(0, ["appended", "rejected", "new"])
                .withColumn("repeats", F.col("appended") - F.col("new")))
-    return (with_running_sum(counted, "coleccion", ["started_at", "load_id"], "appended", "collection_size",
-                             F.date_trunc("hour", "started_at"))
+    return (with_running_sum(counted, "coleccion", ["started_at", "load_id"], "appended", "collection_size")
             .select("load_id", "coleccion", "started_at", "appended", "rejected", "repeats",
                     F.when(F.col("appended") > 0, F.col("repeats") / F.col("appended")).alias("repeat_share"),
                     "collection_size"))

@@ -1,10 +1,10 @@
-"""Ordered work within groups, split by time so that a hot group spreads out.
+"""Ordered work within groups, for groups of any size.
 
 A plain window over ``partitionBy(keys)`` sorts each group in one task, which
-stalls when one key holds a large share of the rows.  These operators work in
-two levels: an ordinary window inside each slice of time (an hour, say) of a
-group, and one over a single summary row per slice, which carries the result
-from slice to slice.  The second level grows with the calendar, not the rows.
+stalls when one key holds a large share of the rows.  Here rows are
+range-partitioned by key and order, so a large group spans several tasks, and
+what a task needs from the rows before its own is carried over from the task
+before: one row a task, or one a task and group for sums.
 """
 
 from __future__ import annotations
@@ -12,41 +12,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.session import materialize, shuffle_partitions
 
-def with_previous(df: DataFrame, keys: list[str], order: str, tiebreak: str,
-                  cols: list[str], prefix: str = "prev_", time_slice: Column | None = None) -> DataFrame:
-    """Add ``<prefix><col>`` for each of ``cols``: the previous row's value.
 
-    Rows are ordered by ``order`` then ``tiebreak`` within ``keys``; the
-    first row of a group gets nulls.  None of these may be null, and
-    ``tiebreak`` must be unique within a group.  ``time_slice`` must not fall as
-    ``order`` grows; by default every value of ``order`` is its own slice.
+def in_ranges(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` range-partitioned by ``order`` and stored, with each row's ``_part``."""
+    return materialize(df.repartitionByRange(shuffle_partitions(df.sparkSession), *order).withColumn("_part", F.spark_partition_id()))
+
+
+def latest_before(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the latest ``value`` that is not null among the rows before.
+
+    Rows are ordered by ``order`` within ``keys``; the first row of a group gets null.
+    ``order`` must tell a group's rows apart.
+
+    A group reaches into a range only as its first, and then is the last group
+    of the range before.  So each range hands on the last value of its last
+    group alone.
     """
-    sliced = df.withColumn("_slice", F.col(order) if time_slice is None else time_slice)
-    inside = Window.partitionBy(*keys, "_slice").orderBy(order, tiebreak)
-    local = sliced.withColumn("_first", F.row_number().over(inside) == 1)
-    for c in cols:
-        local = local.withColumn(f"_lag_{c}", F.lag(c).over(inside))
-    last = F.max_by(F.struct(*cols), F.struct(order, tiebreak))
-    summary = sliced.groupBy(*keys, "_slice").agg(last.alias("_last"))
-    summary = summary.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")))
-    out = local.join(summary.select(*keys, "_slice", "_carry"), [*keys, "_slice"], "left")
-    for c in cols:
-        out = out.withColumn(prefix + c, F.when(F.col("_first"), F.col("_carry")[c])
-                             .otherwise(F.col(f"_lag_{c}")))
-    return out.drop("_slice", "_first", "_carry", *[f"_lag_{c}" for c in cols])
-
-
-def with_running_sum(df: DataFrame, key: str, order: list[str], value: str, name: str, time_slice: Column) -> DataFrame:
+    ranged = in_ranges(df.withColumn(name, value).withColumn("_group", F.struct(*keys)), [*keys, *order])
+    valued = F.when(F.col(name).isNotNull(), F.struct("_group", F.struct(*order).alias("at"), F.col(name).alias("value")))
+    ends = ranged.groupBy("_part").agg(F.max("_group").alias("group"), F.max(valued).alias("last"))
+    so_far = Window.partitionBy("group").orderBy("_part")
+    own = F.when(F.col("last._group") == F.col("group"), F.struct("last.at", "last.value"))
+    carried = ends.select(F.lead("_part").over(Window.orderBy("_part")).alias("_part"), "group", F.max(own).over(so_far)["value"].alias("_carried"))
+    inside = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.broadcast(carried.where("_part is not null").withColumnRenamed("_part", "_to"))
+    return (ranged.withColumn(name, F.last(name, ignorenulls=True).over(inside))
+            .join(carried, (F.col("_part") == F.col("_to")) & (F.col("_group") == F.col("group")), "left")
+            .withColumn(name, F.coalesce(name, "_carried")).drop("_part", "_to", "_group", "group", "_carried"))
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[str], prefix: str = "prev_") -> DataFrame:
+    """Add ``<prefix><col>`` for each of ``cols``: the value of the row before, in
+    ``order`` within ``keys``; null for the first row of a group."""
+    found = latest_before(df, keys, order, F.struct(*cols), "_previous")
+    return found.select(*df.columns, *(F.col("_previous")[c].alias(prefix + c) for c in cols))
+
+
+def with_running_sum(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over a group's rows up to this one.
 
-    ``order`` must be unique within a group and ``time_slice`` must not fall as it
-    grows; neither they nor ``key`` may be null.
+    ``order`` must tell a group's rows apart; ``key`` may not be null.
     """
-    sliced = df.withColumn("_slice", time_slice)
-    inside = Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (sliced.groupBy(key, "_slice").agg(F.sum(value).alias("_sum"))
-               .select(key, "_slice", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")))
-    return (sliced.withColumn(name, F.sum(value).over(inside)).join(earlier, [key, "_slice"])
-            .withColumn(name, F.col(name) + F.col("_before")).drop("_slice", "_before"))
+    ranged = in_ranges(df, [key, *order])
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (ranged.groupBy(key, "_part").agg(F.sum(value).alias("_sum"))
+               .select(key, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")))
+    inside = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn(name, F.sum(value).over(inside)).join(earlier, [key, "_part"])
+            .withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before"))

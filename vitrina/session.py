@@ -90,24 +90,19 @@ def export_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, for frames reused by loops.
-
-    Uses a reliable checkpoint in the shared checkpoint folder, so a lost
-    executor never forces the upstream parse to run again.  The frame is
-    persisted while the checkpoint is written: writing checkpoint files is a
-    second job over the frame, which then reads cached blocks instead of
-    computing the frame again.  Without a checkpoint folder the frame is only
-    persisted to memory and disk.
+    """Compute ``df`` once and cut its lineage, for frames that are used again.
+
+    The frame is written once to the shared checkpoint folder and read back, so
+    a lost executor never forces the upstream parse to run again.  Reading packs
+    small files together, so loops don't pile up partitions.  On a cluster
+    without a checkpoint folder the frame is only persisted.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark)
+    if checkpoint_root(spark) or spark.sparkContext.master.startswith("local"):
+        path = scratch_dir(spark, "stored")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        stored = persisted.checkpoint(eager=True)
-        persisted.unpersist()
-        return stored
     persisted.count()
     return persisted
 
