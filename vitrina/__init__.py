@@ -30,3 +30,25 @@ def ship_with_udfs() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _WorkerCache:
+    def __init__(self, size: int, function):
+        from functools import lru_cache
+
+        self.size, self.function, self.cached = size, function, lru_cache(size)(function)
+
+    def __call__(self, *args):
+        return self.cached(*args)
+
+    def __reduce__(self):
+        return _WorkerCache, (self.size, self.function)
+
+
+def worker_cache(size: int):
+    """``functools.lru_cache`` for functions that Python UDFs call.
+
+    Unlike a plain one it is pickled by value with its function, so executors
+    need no installed package; each starts with nothing cached.
+    """
+    return lambda function: _WorkerCache(size, function)
