@@ -26,6 +26,44 @@ def test_targets(spark, sizes):
     assert {row.source: row.target for row in found.collect()} == pytest.approx(plain_targets(sizes, (5, 2, 1)))
 
 
+def plain_queue(rows, targets, order):
+    """Words taken of each row by serving documents one time after another."""
+    sizes, served, queue = {}, {}, []
+    for _, text, _, source in rows:
+        sizes[source] = sizes.get(source, 0) + len((text or "").split())
+    for place in order:
+        _, text, _, source = rows[place]
+        size = len((text or "").split())
+        served[source] = served.get(source, 0) + size
+        queue += [((served[source] + turn * sizes[source]) / targets[source], size, place) for turn in range(3) if size]
+    left, taken = sum(sizes.values()), dict.fromkeys(order, 0)
+    for time in sorted({time for time, *_ in queue}):
+        done = [(size, place) for at, size, place in queue if at == time]
+        if (left := left - sum(size for size, _ in done)) < 0:
+            break
+        for size, place in done:
+            taken[place] += size
+    return taken
+
+
+@pytest.mark.parametrize("rows", [
+    [(1, "one two three four five", None, "a")],
+    [(1, prose(1, 50), None, "a"), (2, prose(2, 20), None, "b"), (3, prose(3, 10), None, "c")],
+    [(i, prose(i, 9), None, "a") for i in range(20)] + [(50, "", None, "b"), (51, None, None, "b")],
+    [(1, "", None, "a"), (2, None, None, None)],
+    [(i, prose(i, 1 + i * 7 % 30), None, ("a", "b", "c", None)[i * i % 4]) for i in range(300)] + [(301, prose(5, 400), None, "d")],
+])
+def test_words_taken_equal_a_plain_queue(spark, rows):
+    found = mix_sources(docs(spark, rows)).collect()
+    hashes = {row.doc_id: row.hash for row in docs(spark, rows).selectExpr("doc_id", "xxhash64(doc_id) hash").collect()}
+    sizes = {}
+    for _, text, _, source in rows:
+        sizes[source] = sizes.get(source, 0) + len((text or "").split())
+    order = sorted(range(len(rows)), key=lambda place: hashes[rows[place][0]])
+    taken = plain_queue(rows, plain_targets(sizes, (5, 2, 1)) if sum(sizes.values()) else sizes, order)
+    assert {row.doc_id: row.taken for row in found} == {rows[place][0]: words for place, words in taken.items()}
+
+
 def test_shares_come_near_targets_and_reruns_agree(spark):
     rows = [(i, prose(i, 5 + i % 40), None, "big" if i % 3 else (None, "small")[i % 2]) for i in range(3000)] + [(9000, None, None, "big"), (9001, "", None, None)]
     first, again = (sorted(mix_sources(docs(spark, rows).repartition(n)).collect(), key=lambda row: row.doc_id) for n in (3, 5))

@@ -65,3 +65,10 @@ def test_damaged_archives_are_refused():
         list(_records(io.BytesIO(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc")))
     with pytest.raises(ValueError, match="no WARC record"):
         list(_records(io.BytesIO(b"other\r\n")))
+
+
+def test_blocks_of_deeply_nested_pages_take_time_in_line_with_size():
+    import time
+    start = time.monotonic()
+    assert [block.text for block in page_blocks("<div>" * 200_000 + "<li>a" + "<b>" * 100_000 + "<li>b")] == ["a", "b"]
+    assert time.monotonic() - start < 60

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina import worker_cache
 from vitrina.llm.samples import in_fold, labelled_texts
 
 PROFILE = 400
@@ -28,7 +28,7 @@ SHOWN, HEADS = 100, (4, 8, 16, 32, 64, 128, 512, 50_000)
 SPACE = 32
 
 
-@lru_cache(1)
+@worker_cache(1)
 def _folded() -> np.ndarray:
     """Per code point its lower-case letter, or a space if it is no letter."""
     return np.array([ord(c.lower()[0]) if c.isalpha() else SPACE for c in map(chr, range(0x110000))], np.int64)
@@ -80,6 +80,7 @@ def fit_language(sample: list[tuple[str, str]]) -> Callable[[Column], Column]:
     places and 0 if it has none.  Short texts come closer than long ones, so
     ``least`` is half of what is usual for texts of that language with as many
     distinct n-grams; a text below it is hardly in any of the languages.
+    Without a language to learn, ``least`` is null.
     """
     texts = defaultdict(list)
     for language, text in sample:
@@ -87,7 +88,8 @@ def fit_language(sample: list[tuple[str, str]]) -> Callable[[Column], Column]:
     profiles = {name: profile(*_ngrams("\n".join(texts[name]))) for name in sorted(texts)}
     names = [name for name, grams in profiles.items() if len(grams)]
     if not names:
-        return lambda text: F.struct(F.lit(UNKNOWN).alias("lang_pred"), *(F.lit(0.0).alias(name) for name in ("score", "closeness", "least")))
+        return lambda text: F.struct(F.lit(UNKNOWN).alias("lang_pred"), *(F.lit(0.0).alias(name) for name in ("score", "closeness")),
+                                     F.lit(None).cast("double").alias("least"))
     vocabulary = np.unique(np.concatenate([profiles[name] for name in names]))
     places = np.full((len(vocabulary) + 1, len(names)), -1, np.int64)
     for i, name in enumerate(names):
@@ -131,8 +133,7 @@ def fit_language(sample: list[tuple[str, str]]) -> Callable[[Column], Column]:
 def language_model(docs: DataFrame, per_language: int = 1_000) -> Callable[[Column], Column]:
     """Fit on a sample of at most ``per_language`` documents a language, outside
     the held-out quarter (crc32 of doc_id modulo 4 is 2)."""
-    labels = docs.where(~in_fold(4, 2)).select("doc_id", F.col("lang").alias("label"))
-    return fit_language(labelled_texts(docs, labels, per_language))
+    return fit_language(labelled_texts(docs.where(~in_fold(4, 2)).select("doc_id", F.col("lang").alias("label"), "text"), per_language))
 
 
 def identify_languages(docs: DataFrame, per_language: int = 1_000) -> DataFrame:

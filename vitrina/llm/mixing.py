@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.stored import store
+from vitrina.operators.sequences import with_running_sum
 
 MAX_REPEATS = 3
-#: Documents of a slice of the order; running totals sum slices first.
-SLICE_ROWS = 2_000
+#: Ranges of time summed at once when looking for the cut.
+RANGES = 1_000
 
 
 def word_count(text: Column) -> Column:
@@ -33,11 +34,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
     turn, by code point with null last.  Targets rise together, by weight,
     until the words are shared out; one that reaches ``MAX_REPEATS`` times its
     source's size stops there.  Sorted by the level at which each would stop,
-    the level that the rest reach follows from running sums.
+    the level that the rest reach follows from running sums.  ``turn`` numbers
+    the sources.  One task sorts them, a short row each.
     """
     everything = Window.partitionBy()
     turn = F.row_number().over(everything.orderBy(F.col("source").isNull(), "source")) - 1
-    ranked = (sizes.withColumn("weight", F.element_at(F.array(*map(F.lit, map(float, weights))), (turn % len(weights) + 1).cast("int")))
+    ranked = (sizes.withColumn("turn", turn)
+              .withColumn("weight", F.element_at(F.array(*map(F.lit, map(float, weights))), (F.col("turn") % len(weights) + 1).cast("int")))
               .withColumn("limit", (F.col("source_size") * MAX_REPEATS).cast("double"))
               .withColumn("stop", F.col("limit") / F.col("weight")))
     order = everything.orderBy("stop", F.col("source").isNull(), "source")
@@ -45,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
     open_weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     level = (F.sum("source_size").over(everything) - full) / open_weight
     return ranked.withColumn("level", level).select(
-        "source", "source_size", F.least("limit", F.col("weight") * F.max("level").over(everything)).alias("target"))
+        "source", "turn", "source_size", F.least("limit", F.col("weight") * F.max("level").over(everything)).alias("target"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
@@ -54,54 +57,46 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataFr
     Per row of ``docs``: ``doc_id``, ``size`` in words, its source's
     ``source_size`` and ``target``, and ``taken``, the words taken with repeats.
     Documents are taken whole, zero to ``MAX_REPEATS`` times, in an order that
-    depends on ids alone, so reruns agree.  A null text has no words; null
-    sources form one source, the last; rows that repeat an id queue one by one.
-    Columns other than ``doc_id``, ``text`` and ``source`` are not read.
+    Documents are taken whole, zero to ``MAX_REPEATS`` times, in an order that
+    depends on ids alone, so reruns agree.  The mix ends with the last document
+    that fits all words of the corpus, so a source's share is off by a document
+    or so.  A null text has no words; nothing is taken of documents and sources
+    without words.  Null sources form one source, the last; rows that repeat an
+    id queue one by one.  Columns other than ``doc_id``, ``text`` and ``source`` are
+    not read.
     """
     sized = store(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id").alias("shuffle")), "sizes")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    targets = store(source_targets(totals, weights), "targets")
-    slices = 1 + (totals.agg(F.sum("rows")).first()[0] or 0) // SLICE_ROWS
-    budget = totals.agg(F.sum("source_size")).first()[0] or 0
-
-    def same_source(left: DataFrame, right: DataFrame, *more: str) -> DataFrame:
-        right = right.withColumnsRenamed({name: f"right_{name}" for name in ("source", *more)})
-        match = F.col("source").eqNullSafe(F.col("right_source"))
-        for name in more:
-            match &= F.col(name) == F.col(f"right_{name}")
-        return left.join(right, match).drop("right_source", *(f"right_{name}" for name in more))
-
-    sliced = sized.withColumn("slice", F.pmod("shuffle", F.lit(slices)))
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sliced.groupBy("source", "slice").agg(F.sum("size").alias("words")).select(
-        "source", "slice", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
-    within = Window.partitionBy("source", "slice").orderBy("shuffle", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = same_source(sliced.withColumn("served", F.sum("size").over(within)), starts, "slice")
-    queue = store(same_source(placed, targets).select(
-        "doc_id", "size", "source_size", "target", (F.col("start") + F.col("served")).alias("served")), "queue")
-
-    finish = [(F.col("served") + turn * F.col("source_size")) / F.col("target") for turn in range(MAX_REPEATS)]
-    cut = _cut(queue.where("size > 0").select("size", F.explode(F.array(*finish)).alias("finish")), budget, slices)
-    times = sum((F.when(time <= cut, 1).otherwise(0) for time in finish), F.lit(0))
+    targets = store(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "targets")
+    budget = targets.agg(F.sum("source_size")).first()[0] or 0
+    placed = sized.withColumn("row", F.monotonically_increasing_id()).join(
+        targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("source", "of")
+    queue = store(with_running_sum(placed, "turn", ["shuffle", "doc_id", "size", "row"], "size", "served")
+                  .select("doc_id", "size", "source_size", "target", "served"), "queue")
+
+    finish = [F.try_divide(F.col("served") + turn * F.col("source_size"), F.col("target")) for turn in range(MAX_REPEATS)]
+    cut = _cut(queue.where("size > 0").select("size", F.explode(F.array(*finish)).alias("finish")), budget)
+    times = sum((F.when((F.col("size") > 0) & (time <= cut), 1).otherwise(0) for time in finish), F.lit(0))
     return queue.select("doc_id", "size", "source_size", "target", (F.col("size") * times).cast("bigint").alias("taken"))
 
 
-def _cut(queue: DataFrame, budget: int, slices: int) -> float:
+def _cut(queue: DataFrame, budget: int) -> float:
     """The finish time of the last document that fits the budget.
 
-    The queue is summed by ranges of time; only the range in which the budget
-    runs out is sorted.
+    The queue's words are summed by ranges of time, then within the range in
+    which the budget runs out, until that is a single time.
     """
-    ranged = queue.withColumn("range", F.floor(F.col("finish") * slices))
-    so_far = F.sum("words").over(Window.orderBy("range"))
-    sums = ranged.where("finish < 2").groupBy("range").agg(F.sum("size").alias("words")).withColumn("so_far", so_far)
-    last = sums.where(F.col("so_far") > budget).orderBy("range").first()
-    if last is None:
-        return float("inf") if budget else 0.0
-    order = Window.orderBy("finish").rangeBetween(Window.unboundedPreceding, 0)
-    fits = (ranged.where(F.col("range") == last["range"]).withColumn("so_far", F.sum("size").over(order))
-            .where(F.col("so_far") <= budget - (last["so_far"] - last["words"])).agg(F.max("finish")).first()[0])
-    return last["range"] / slices if fits is None else fits
+    cut, (low, high) = 0.0, queue.agg(F.min("finish"), F.max("finish")).first()
+    while low is not None:
+        place = F.floor((F.col("finish") - low) / (high - low) * RANGES) if high > low else F.lit(0)
+        sums = (queue.where(F.col("finish").between(low, high)).groupBy(place.alias("range"))
+                .agg(F.sum("size").alias("words"), F.min("finish").alias("low"), F.max("finish").alias("high")).orderBy("range").collect())
+        low = None
+        for part in sums:
+            if part.words > budget:
+                low, high = (part.low, part.high) if part.low < part.high else (None, None)
+                break
+            budget, cut = budget - part.words, part.high
+    return cut
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina import worker_cache
 from vitrina.llm.components import components
 from vitrina.llm.stored import store
 from vitrina.llm.words import Words, mix, pieces, windows
@@ -32,7 +32,7 @@ BANDS, ROWS = 24, 5
 PARITY_WORDS = 8
 
 
-@lru_cache(1)
+@worker_cache(1)
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(85)
     return (rng.integers(0, 2**32, (BANDS * ROWS, 1), np.uint32) | np.uint32(1),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections import defaultdict
 from html import unescape
 from random import Random
 from typing import NamedTuple
 
+from vitrina import worker_cache
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)
     | <(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)>
     | <[!?][^>]*(?:>|\Z) | </?[a-zA-Z][^>]*\Z""", re.S | re.X)
@@ -41,7 +43,7 @@ class Block(NamedTuple):
 _TELLING = frozenset("article main nav aside header footer form dialog".split())
 
 
-@lru_cache(50_000)
+@worker_cache(50_000)
 def _inside(outer: tuple[str, ...], name: str, attributes: str) -> tuple[str, ...]:
     """Features of everything in an element: the tags and labels around it, its
     tag with its parent's, and what the innermost telling element says.
@@ -69,8 +71,13 @@ def page_blocks(html: str) -> list[Block]:
     """
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = [("", ())]
+    #: Depths of the open elements of each name.
+    opened: defaultdict[str, list[int]] = defaultdict(lambda: [0])
     parts: list[str] = []
-    linked = links = at = 0
+    linked = at = 0
+
+    def innermost(names: frozenset[str]) -> int:
+        return max(opened[name][-1] for name in names)
 
     def close_block() -> None:
         nonlocal linked
@@ -80,14 +87,14 @@ def page_blocks(html: str) -> list[Block]:
         linked = 0
 
     def pop_to(depth: int) -> None:
-        nonlocal links
-        links -= sum(name == "a" for name, _ in stack[depth:])
+        for name, _ in stack[depth:]:
+            opened[name].pop()
         del stack[depth:]
 
     while found := _TAG.search(html, at):
         if found.start() > at:
             parts.append(html[at:found.start()])
-            linked += (found.start() - at) * (links > 0)
+            linked += (found.start() - at) * (opened["a"][-1] > 0)
         at = found.end()
         if not (name := found["name"]):
             continue
@@ -97,24 +104,18 @@ def page_blocks(html: str) -> list[Block]:
         if name in BLOCKS:
             close_block()
         if found["close"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if depth:
-                pop_to(depth)
+            if opened[name][-1]:
+                pop_to(opened[name][-1])
         elif name in HIDDEN:
             end = re.compile(rf"</{re.escape(name)}[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif name not in EMPTY:
             if name in BLOCKS:
-                open_p = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == "p"), 0)
-                if open_p:
-                    pop_to(open_p)
-                for i in range(len(stack) - 1, 0, -1):
-                    if stack[i][0] in _CONTAINERS or name not in _CLOSES:
-                        break
-                    if stack[i][0] in _CLOSES[name]:
-                        pop_to(i)
-                        break
-            links += name == "a"
+                if opened["p"][-1]:
+                    pop_to(opened["p"][-1])
+                if name in _CLOSES and innermost(_CLOSES[name]) > innermost(_CONTAINERS):
+                    pop_to(innermost(_CLOSES[name]))
+            opened[name].append(len(stack))
             stack.append((name, _inside(stack[-1][1], name, found["attributes"]) if name in BLOCKS else stack[-1][1]))
     parts.append(html[at:])
     close_block()

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina import worker_cache
 from vitrina.llm.page_blocks import Block, labelled_pages, page_blocks
 
 
@@ -93,7 +93,7 @@ def main_text(html: str | None, chain: Chain) -> str:
     return "\n".join(block.text for block, label in zip(blocks, decode(chain.evidence(blocks), chain.pairs)) if label)
 
 
-@lru_cache(1)
+@worker_cache(1)
 def default_chain() -> Chain:
     """A chain learned from 600 labelled pages of many layouts."""
     return fit_chain(labelled_pages(600))

@@ -8,7 +8,6 @@ normalised difference of the two sizes is calibrated into a probability.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -16,13 +15,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina import worker_cache
 from vitrina.llm.samples import in_fold, labelled_texts
 
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 
 
-@lru_cache(4)
+@worker_cache(4)
 def _compressors(dictionaries: tuple[bytes, bytes]) -> list[zstandard.ZstdCompressor]:
     return [zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(data), write_checksum=False,
                                      write_content_size=False, write_dict_id=False) for data in dictionaries]
@@ -101,7 +101,7 @@ def quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 3_000) ->
     """Fit on a sample of at most ``per_label`` documents a label, outside the
     held-out third (crc32 of doc_id modulo 3 is 1)."""
     marks = labels.where(~in_fold(3, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    return fit_quality(labelled_texts(docs, marks, per_label))
+    return fit_quality(labelled_texts(docs.select("doc_id", "text").join(marks, "doc_id"), per_label))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3_000) -> DataFrame:
