@@ -17,6 +17,11 @@ from vitrina.llm.quality import quality_model
 from vitrina.llm.stored import store
 
 
+#: Words that a document must share with a benchmark item to count as a leak;
+#: anyone may write fewer by chance.
+LEAST_LEAK = 5
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that resemble good labelled text rather than bad."""
     score = quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -24,9 +29,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents about as close to one of the corpus's languages as its own texts."""
+    """Documents about as close to one of the corpus's languages as its own texts.
+
+    If no document names its language, none can be learned and all stay.
+    """
     judged = language_model(docs)(F.col("text"))
-    return docs.where((judged["lang_pred"] != UNKNOWN) & (judged["closeness"] >= judged["least"]))
+    return docs.where(judged["least"].isNull() | (judged["lang_pred"] != UNKNOWN) & (judged["closeness"] >= judged["least"]))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +53,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that share fewer than LEAST_LEAK words with any benchmark item."""
+    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where(F.col("n_words") >= LEAST_LEAK)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
@@ -54,10 +62,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """The documents of the training mix, each with the ``repeats`` it is read.
 
     Documents without words add nothing and are left out, as are rows without
-    a doc_id.
+    a doc_id.  If ``docs`` has a column ``repeats``, it stays and the new one is
+    called ``mix_repeats``.
     """
-    chosen = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("repeats"))
-    return docs.drop("repeats").join(chosen.groupBy("doc_id").agg(F.max("repeats").alias("repeats")), "doc_id").select(*docs.drop("repeats").columns, "repeats")
+    name = "mix_repeats" if "repeats" in docs.columns else "repeats"
+    chosen = (mix_sources(docs).where("taken > 0").groupBy("doc_id")
+              .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias(name)))
+    return docs.join(chosen, "doc_id").select(*docs.columns, name)
 
 
 STAGES = [
