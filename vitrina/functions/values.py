@@ -75,6 +75,14 @@ def capture_day(text: Column | str) -> Column:
                   F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
+def capture_micros(text: Column | str) -> Column:
+    """Microseconds since 1970 of a ``yyyy-MM-dd HH:mm:ss`` text in UTC, null
+    unless it is valid."""
+    text = col_of(text)
+    hours, minutes, seconds = (F.try_element_at(F.split(F.substring(text, 12, 8), ":"), F.lit(i)).try_cast("bigint") for i in (1, 2, 3))
+    return (((F.unix_date(capture_day(text)) * F.lit(24) + hours) * 60 + minutes) * 60 + seconds) * 1_000_000
+
+
 def week_start(day: Column | str) -> Column:
     """Monday of the ISO week holding ``day``."""
     day = col_of(day)
