@@ -32,20 +32,23 @@ def prices_by_site(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     without a clear majority among them the price stays null.  Added are
     ``valor``, ``site_mark`` and ``confidence``.
     """
-    text = strip_unicode(F.translate("precio", "£", ""))
-    marks = F.regexp_replace(text, "[^,.]", "")
+    marks, text = F.col("_marks"), F.col("_text")
     both = marks.contains(",") & marks.contains(".")
     other = F.when(marks.startswith(","), ".").otherwise(",")
     mark = (F.when(both, F.right(marks, F.lit(1))).when(F.length(marks) > 1, other)
             .when((F.length(marks) == 1) & ~text.rlike(r"[,.][0-9]{3}\z"), marks))
 
-    def read(mark: F.Column) -> F.Column:
-        """The text as a number with this decimal mark; any if it has none."""
-        return parse_price(F.when(mark == ",", F.translate(text, ",.", ".")).otherwise(F.translate(text, ",", "")), drop="")
+    def read(df: DataFrame, mark: str, name: str) -> DataFrame:
+        """Add the text as a number with this decimal mark.  Steps are columns of
+        their own, as Spark would compile one long expression many times over."""
+        plain = F.when(F.col(mark) == ",", F.translate(text, ",.", ".")).otherwise(F.translate(text, ",", ""))
+        return df.withColumn("_plain", plain).withColumn(name, parse_price("_plain", drop="")).drop("_plain")
 
-    unclear = (F.length(marks) == 1) & mark.isNull()
-    marked = records.withColumn("mark", mark).withColumn("unclear", F.coalesce(unclear, F.lit(False))).withColumn("valor", F.when(~F.col("unclear"), read(F.col("mark"))))
+    marked = read(records.withColumn("_text", strip_unicode(F.translate("precio", "£", ""))).withColumn("_marks", F.regexp_replace("_text", "[^,.]", ""))
+                  .withColumn("mark", mark), "mark", "valor")
+    unclear = (F.length(marks) == 1) & F.col("mark").isNull()
     sites = site_marks(marked)
     known = sites.select(F.col("host").alias("of"), "site_mark", "confidence")
-    by_site = F.when(F.col("unclear") & F.col("site_mark").isNotNull(), read(F.col("site_mark"))).otherwise(F.col("valor"))
-    return marked.join(known, F.col("host") == F.col("of"), "left").withColumn("valor", by_site).drop("of", "mark", "unclear"), sites
+    by_site = read(marked.join(known, F.col("host") == F.col("of"), "left"), "site_mark", "_by_site")
+    valor = F.when(~F.coalesce(unclear, F.lit(False)), F.col("valor")).when(F.col("site_mark").isNotNull(), F.col("_by_site"))
+    return by_site.withColumn("valor", valor).drop("of", "mark", "_text", "_marks", "_by_site"), sites
