@@ -3,9 +3,10 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from tokenizers import Tokenizer
 
 from vitrina.llm.alignment import align, byte_ranges, describe_alignment
-from vitrina.llm.subwords import byte_level_tokenizer, byte_level_tokens, piece_tokenizer, piece_tokens
+from vitrina.llm.subwords import byte_level_tokenizer, piece_tokenizer, piece_tokens, tokenizer_file
 from vitrina.session import scratch_dir
 from tests.llm.helpers import docs, prose
 
@@ -16,8 +17,9 @@ TEXTS = ["The quick brown fox; it's 3,5 km!", " leading and  double   spaces ",
 @pytest.fixture(scope="module")
 def plain_groups():
     """Groups of a text, by walking along both lists of tokens."""
-    a, b = byte_level_tokenizer(), piece_tokenizer()
-    a_bytes, b_bytes = byte_level_tokens(a), piece_tokens(b)
+    a, b = Tokenizer.from_file(tokenizer_file(None, "byte_bpe_50k.json")), piece_tokenizer()
+    a.encode_special_tokens = True
+    a_bytes, b_bytes = byte_level_tokenizer().decode_tokens_bytes(range(50_256)), piece_tokens(b)
 
     def groups(text):
         if not text:

@@ -1,10 +1,11 @@
+import os
 from itertools import product
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from vitrina.llm.packing import hilbert_keys, pack_documents
-from vitrina.llm.subwords import byte_level_tokenizer
 from tests.llm.helpers import docs, prose
 
 
@@ -20,7 +21,8 @@ def test_every_id_lies_in_one_piece_of_a_full_sequence(spark):
     rows = [(i, prose(i, i * 7 % 90)) for i in range(200)] + [(5, prose(5, 35)), (None, "one"), (300, None), (301, ""), (302, "<|endoftext|> as text"),
                                                               (303, prose(9, 4000))]
     found = pack_documents(docs(spark, rows), size=64).collect()
-    tokenizer = byte_level_tokenizer()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
     expected = sorted([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for _, text in rows)
     whole, parts = [], {}
     for piece in found:

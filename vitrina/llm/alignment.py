@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.array_files import Shards, find, local_path, take, write_arrays
 from vitrina.llm.stored import store
-from vitrina.llm.subwords import (LONGEST_WORD, byte_level_tokenizer, byte_level_tokens, last_word_start, piece_tokenizer, piece_tokens,
+from vitrina.llm.subwords import (LONGEST_WORD, byte_level_ids, byte_level_tokenizer, last_word_start, piece_ids, piece_tokenizer, piece_tokens,
                                   word_start)
+from vitrina.llm.words import pieces
 from vitrina.session import scratch_dir, shuffle_partitions
 
 #: Characters of a range; texts up to this length are read in one go.
@@ -62,12 +63,16 @@ class Fragment(NamedTuple):
                         sizes(self.b, self.b_sizes, after.b_sizes), self.whole and after.whole)
 
 
-_INTS = pa.list_(pa.int32())
 _FIELDS = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>, whole boolean"
 
 
+def _lists(parts: list[np.ndarray]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(part) for part in parts])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*parts, []]).astype(np.int32)))
+
+
 def _columns(fragments: list[Fragment]) -> list[pa.Array]:
-    return [*(pa.array([fragment[i] for fragment in fragments], _INTS) for i in range(4)), pa.array([fragment.whole for fragment in fragments])]
+    return [*(_lists([fragment[i] for fragment in fragments]) for i in range(4)), pa.array([fragment.whole for fragment in fragments], pa.bool_())]
 
 
 def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
@@ -93,31 +98,27 @@ def _reader(folder: str | None):
     """Fragments of ``part`` columns, which start with a space."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = byte_level_tokenizer(folder), piece_tokenizer(folder)
-        first_bytes, second_bytes = byte_level_tokens(first), piece_tokens(second)
+        first_bytes, second_bytes = first.decode_tokens_bytes(range(first.n_vocab)), piece_tokens(second)
         first_sizes, second_sizes = (np.array([len(token) for token in tokens]) for tokens in (first_bytes, second_bytes))
 
         def fragment(part: str | None, skipped: int, size: int) -> Fragment:
             none = np.empty(0, np.int64)
             if not part or len(part) == 1:
                 return Fragment(none, none, none, none, False)
-            a, b = first.encode(part, add_special_tokens=False).ids, second.encode(part[1:], num_threads=1)
-            text = part.encode()
-            if b"".join([first_bytes[i] for i in a]) != text or b"".join([second_bytes[i] for i in b]) != text:
+            a, b, text = byte_level_ids(first, part), piece_ids(second, part), part.encode()
+            # Byte-level ids always give the text back.
+            if b"".join(map(second_bytes.__getitem__, b.tolist())) != text:
                 return Fragment(none, none, none, none, False)
-            a, b = np.array(a), np.array(b)
             a_ends, b_ends = first_sizes[a].cumsum(), second_sizes[b].cumsum()
             a_in, b_in = ((ends > skipped) & (ends <= skipped + size) for ends in (a_ends, b_ends))
             a, b, a_ends, b_ends = a[a_in], b[b_in], a_ends[a_in], b_ends[b_in]
             common = np.intersect1d(a_ends, b_ends, assume_unique=True)
             return Fragment(a, b, *(np.diff(np.searchsorted(ends, common, "right"), prepend=0) for ends in (a_ends, b_ends)), True)
 
-        for batch in batches:
-            rows = zip(*(batch[name].to_pylist() for name in ("part", "skipped", "size")))
-            for low in range(0, batch.num_rows, 500):
-                some = batch.slice(low, 500)
-                fragments = [fragment(*row) for _, row in zip(range(some.num_rows), rows)]
-                yield pa.RecordBatch.from_arrays([some["doc_id"], some["row"], some["place"], *_columns(fragments)],
-                                                 ["doc_id", "row", "place", "a", "b", "a_sizes", "b_sizes", "whole"])
+        for batch in pieces(batches, "part"):
+            fragments = [fragment(*row) for row in zip(*(batch[name].to_pylist() for name in ("part", "skipped", "size")))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], batch["place"], *_columns(fragments)],
+                                             ["doc_id", "row", "place", "a", "b", "a_sizes", "b_sizes", "whole"])
     return read
 
 
@@ -207,7 +208,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_pydict({"a": pairs // IDS, "pair": pairs, "documents": documents})
 
     held, size = [], 0
-    for batch in batches:
+    for batch in pieces(batches, "a"):
         held.append(links(batch)[1])
         size += len(held[-1])
         if size > FLUSH_LINKS:
@@ -253,9 +254,7 @@ def describe_alignment(aligned: DataFrame, folder: str) -> DataFrame:
     stems, shards = link_counts(aligned, folder)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in pieces(batches, "a"):
             row, pair, times = links(batch)
             wanted, at = np.unique(pair, return_inverse=True)
             shard = wanted // IDS % shards

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.stored import store
-from vitrina.llm.subwords import byte_level_tokenizer, encoded
+from vitrina.llm.subwords import byte_level_ids, byte_level_tokenizer
 from vitrina.llm.words import Words, mix, pieces
 from vitrina.session import shuffle_partitions
 
@@ -75,17 +75,17 @@ def document_points(texts: pa.Array) -> np.ndarray:
     return np.clip((sums + 4) / 8 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
 
 
-def _encoder(end: int, folder: str | None):
+def _encoder(end: int, kind: str, folder: str | None):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_level_tokenizer(folder)
         for batch in pieces(batches, "text"):
             keys = hilbert_keys(document_points(batch["text"]), BITS)
-            ids = [np.append(encoded(tokenizer, text or ""), np.uint32(end)).tobytes() for text in batch["text"].to_pylist()]
+            ids = [np.append(byte_level_ids(tokenizer, text or ""), end).astype(kind).tobytes() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(keys), pa.array(ids, pa.binary())], ["doc_id", "place", "ids"])
     return encode
 
 
-def _packer(size: int):
+def _packer(size: int, stored: str):
     names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +112,7 @@ def _packer(size: int):
         for batch in batches:
             kind = batch["doc_id"].type
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
+                ids = np.frombuffer(ids, stored).astype("<u4").tobytes()
                 waiting.append((doc_id, 0, ids, len(ids) // 4))
                 filled += len(ids) // 4
                 if filled < size:
@@ -156,11 +157,13 @@ def pack_documents(docs: DataFrame, size: int = 1024, end: int = 0, tokenizers:
     if size & (size - 1) or size < 1:
         raise ValueError("a sequence's size must be a power of two")
     kind = dict(docs.dtypes)["doc_id"]
-    placed = store(docs.select("doc_id", "text").mapInArrow(_encoder(end, tokenizers), f"doc_id {kind}, place bigint, ids binary"), "token-ids")
+    # Ids travel as 16-bit numbers where these hold the vocabulary.
+    stored = "<u2" if max(byte_level_tokenizer(tokenizers).n_vocab, end) < 1 << 16 else "<u4"
+    placed = store(docs.select("doc_id", "text").mapInArrow(_encoder(end, stored, tokenizers), f"doc_id {kind}, place bigint, ids binary"), "token-ids")
     ranged = (placed.withColumn("row", F.monotonically_increasing_id())
               .repartitionByRange(shuffle_partitions(docs.sparkSession), "place", "row").sortWithinPartitions("place", "row"))
     return ranged.select("doc_id", "ids").mapInArrow(
-        _packer(size), f"doc_id {kind}, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+        _packer(size, stored), f"doc_id {kind}, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

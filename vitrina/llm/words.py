@@ -101,13 +101,15 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of a piece hold about PIECE_BYTES."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of a piece hold about ``size`` bytes, or its
+    lists as many entries."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        sizes = length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
         reach, start = np.cumsum(sizes), 0
         while start < len(sizes):
             before = reach[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(reach, before + PIECE_BYTES, "right")))
+            end = max(start + 1, int(np.searchsorted(reach, before + size, "right")))
             yield batch.slice(start, end - start)
             start = end
