@@ -2,7 +2,9 @@
 
 Each job streams a table's files with an ``availableNow`` trigger, so it
 processes everything present and stops; run again it resumes
-from its checkpoint beside the output and only picks up new files.
+from its checkpoint beside the output and only picks up new files.  Files of a
+streamed table must never change: one replaced under its old name is not read
+again.
 """
 
 from __future__ import annotations
@@ -14,10 +16,12 @@ from vitrina.streaming import streams as st
 
 
 def stream_records_load(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Append waiting records to the book collection that batch loads share."""
+    books = f"{work}/collection" if work else collection_dir(spark, data_dir, "category")
     work = work or collection_dir(spark, data_dir, "stream-records-load")
     queries = st.load_records_stream(
         st.table_stream(spark, data_dir, "pending_records"),
-        f"{work}/records", f"{work}/collection/book_docs", f"{work}/tallies", f"{work}/checkpoints")
+        f"{work}/records", f"{books}/book_docs", f"{work}/tallies", f"{work}/checkpoints")
     st.await_all(queries)
     return st.read_batches(spark, f"{work}/records")
 
