@@ -3,7 +3,8 @@ from tests.llm.helpers import prose
 
 
 def sample(spark, rows, per_label, **limits):
-    return labelled_texts(spark.createDataFrame(rows, "doc_id bigint, label string, text string"), per_label, **limits)
+    table = spark.createDataFrame(rows, "doc_id bigint, label string, text string")
+    return labelled_texts(table, table.select("doc_id", "label"), per_label, **limits)
 
 
 def test_repeated_ids_count_once(spark):

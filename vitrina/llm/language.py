@@ -133,7 +133,7 @@ def fit_language(sample: list[tuple[str, str]]) -> Callable[[Column], Column]:
 def language_model(docs: DataFrame, per_language: int = 1_000) -> Callable[[Column], Column]:
     """Fit on a sample of at most ``per_language`` documents a language, outside
     the held-out quarter (crc32 of doc_id modulo 4 is 2)."""
-    return fit_language(labelled_texts(docs.where(~in_fold(4, 2)).select("doc_id", F.col("lang").alias("label"), "text"), per_language))
+    return fit_language(labelled_texts(docs, docs.where(~in_fold(4, 2)).select("doc_id", F.col("lang").alias("label")), per_language))
 
 
 def identify_languages(docs: DataFrame, per_language: int = 1_000) -> DataFrame:
