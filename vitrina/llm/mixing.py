@@ -19,7 +19,7 @@ from vitrina.operators.sequences import with_running_sum
 
 MAX_REPEATS = 3
 #: Ranges of time summed at once when looking for the cut.
-RANGES = 1_000
+RANGES = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -89,9 +89,9 @@ def _cut(queue: DataFrame, budget: int) -> float:
     while low is not None:
         place = F.floor((F.col("finish") - low) / (high - low) * RANGES) if high > low else F.lit(0)
         sums = (queue.where(F.col("finish").between(low, high)).groupBy(place.alias("range"))
-                .agg(F.sum("size").alias("words"), F.min("finish").alias("low"), F.max("finish").alias("high")).orderBy("range").collect())
+                .agg(F.sum("size").alias("words"), F.min("finish").alias("low"), F.max("finish").alias("high")).collect())
         low = None
-        for part in sums:
+        for part in sorted(sums):
             if part.words > budget:
                 low, high = (part.low, part.high) if part.low < part.high else (None, None)
                 break
