@@ -33,8 +33,10 @@ from vitrina.session import scratch_dir, shuffle_partitions
 RANGE = 200_000
 #: Ranges joined at once in the tree.
 FAN_IN = 8
+#: Tokens whose links are worked out at once.
+TOKENS = 200_000
 #: Links held in a worker before it hands on its counts.
-FLUSH_LINKS = 2_000_000
+FLUSH_LINKS = 500_000
 #: Ids of a vocabulary lie below this.
 IDS = 1 << 21
 
@@ -115,7 +117,7 @@ def _reader(folder: str | None):
             common = np.intersect1d(a_ends, b_ends, assume_unique=True)
             return Fragment(a, b, *(np.diff(np.searchsorted(ends, common, "right"), prepend=0) for ends in (a_ends, b_ends)), True)
 
-        for batch in pieces(batches, "part"):
+        for batch in pieces(batches, "part", 500_000):
             fragments = [fragment(*row) for row in zip(*(batch[name].to_pylist() for name in ("part", "skipped", "size")))]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], batch["place"], *_columns(fragments)],
                                              ["doc_id", "row", "place", "a", "b", "a_sizes", "b_sizes", "whole"])
@@ -208,7 +210,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_pydict({"a": pairs // IDS, "pair": pairs, "documents": documents})
 
     held, size = [], 0
-    for batch in pieces(batches, "a"):
+    for batch in pieces(batches, "a", TOKENS):
         held.append(links(batch)[1])
         size += len(held[-1])
         if size > FLUSH_LINKS:
@@ -254,7 +256,7 @@ def describe_alignment(aligned: DataFrame, folder: str) -> DataFrame:
     stems, shards = link_counts(aligned, folder)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "a"):
+        for batch in pieces(batches, "a", TOKENS):
             row, pair, times = links(batch)
             wanted, at = np.unique(pair, return_inverse=True)
             shard = wanted // IDS % shards
