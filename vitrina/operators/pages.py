@@ -176,8 +176,8 @@ def refetch_price_changes(fetch_log: DataFrame) -> DataFrame:
 def compared_fetches(fetch_log: DataFrame, counts: Callable[[Column], Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Fetches that have an earlier one of the same url, and the cards they share.
 
-    The first frame has ``page_id, url, fetched_at, prev_page_id, prev_cards``,
-    the last being the number of titled cards on the earlier fetch; the second
+    The first frame has ``page_id, url, fetched_at, prev_page_id, prev_fetched_at,
+    prev_cards``, the last being the number of titled cards on the earlier fetch; the second
     ``page_id, title, price, old_price``.  Cards match by a title that occurs once on
     each of the two pages; ``counts`` picks the cards that take part.
 
@@ -189,7 +189,7 @@ def compared_fetches(fetch_log: DataFrame, counts: Callable[[Column], Column] |
     stored = materialize(digest(fetch_log.select("page_id", "url", "fetched_at", "html")).filter("has_html")
                          .select("page_id", "url", "fetched_at", titled.alias("cards")))
     fetches = with_previous(stored.select("page_id", "url", "fetched_at", F.size("cards").alias("cards")), ["url"],
-                            ["fetched_at", "page_id"], ["page_id", "cards"])
+                            ["fetched_at", "page_id"], ["page_id", "fetched_at", "cards"])
     fetches = fetches.filter("prev_page_id is not null").drop("cards")
     once = (stored.select("page_id", F.inline("cards")).groupBy("page_id", "title")
             .agg(F.count(F.lit(1)).alias("times"), F.first("price").alias("price")).filter("times = 1").drop("times"))

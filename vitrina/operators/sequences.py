@@ -55,10 +55,16 @@ def with_running_sum(df: DataFrame, key: str, order: list[str], value: str, name
 
     ``order`` must tell a group's rows apart; ``key`` may not be null.
     """
+    return with_running_sums(df, key, order, {name: value})
+
+
+def with_running_sums(df: DataFrame, key: str, order: list[str], values: dict[str, str]) -> DataFrame:
+    """``with_running_sum`` for several values at once, given by new name."""
     ranged = in_ranges(df, [key, *order])
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (ranged.groupBy(key, "_part").agg(F.sum(value).alias("_sum"))
-               .select(key, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")))
+    parts = ranged.groupBy(key, "_part").agg(*[F.sum(value).alias(f"_sum_{name}") for name, value in values.items()])
+    earlier = parts.select(key, "_part", *[F.coalesce(F.sum(f"_sum_{name}").over(before), F.lit(0)).alias(f"_before_{name}") for name in values])
     inside = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (ranged.withColumn(name, F.sum(value).over(inside)).join(earlier, [key, "_part"])
-            .withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before"))
+    return (ranged.withColumns({name: F.sum(value).over(inside) for name, value in values.items()}).join(earlier, [key, "_part"])
+            .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in values})
+            .drop("_part", *[f"_before_{name}" for name in values]))

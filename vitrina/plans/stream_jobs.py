@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.session import collection_dir
 from vitrina.streaming import streams as st
+from vitrina.streaming.price_jumps import standing_warnings, warn_of_jumps
 
 
 def stream_records_load(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -54,6 +55,22 @@ def stream_hourly_captures(spark: SparkSession, data_dir: str, work: str | None
     return st.latest_snapshot(spark, f"{work}/snapshots")
 
 
+def stream_price_jumps(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Captures whose price at least doubled or halved since the one before, as
+    misread prices do."""
+    work = work or collection_dir(spark, data_dir, "stream-price-jumps")
+    warn_of_jumps(st.table_stream(spark, data_dir, "book_docs"), work)
+    return standing_warnings(spark, work)
+
+
+_WS = r"[\t\n\x0B\f\r \x{85}\p{Z}]"
+STREAM_PRICE_JUMPS_SQL = f"""
+WITH captures AS (SELECT regexp_replace(item, '^{_WS}+|{_WS}+$', '', 'g') AS item, categoria, doc_id, fecha_captura, valor FROM book_docs
+                  WHERE item IS NOT NULL AND categoria IS NOT NULL AND fecha_captura IS NOT NULL AND isfinite(valor) AND valor > 0)
+SELECT item, categoria, doc_id, fecha_captura, lag(valor) OVER book AS old_valor, valor AS new_valor FROM captures
+WINDOW book AS (PARTITION BY item, categoria ORDER BY fecha_captura, doc_id)
+QUALIFY new_valor >= 2 * old_valor OR 2 * new_valor <= old_valor"""
+
 STREAM_HOURLY_CAPTURES_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, captured_at AT TIME ZONE 'UTC') AS window_start, grupo,
        count(DISTINCT rec_id) AS records
