@@ -4,6 +4,7 @@ Records and counts written out here are made up for the tests."""
 
 import math
 import random
+import time
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -54,6 +55,21 @@ def test_late_captures_withdraw_warnings(spark, tmp_path):
         assert len(found) == len(want) and set(found) == want
 
 
+def test_warnings_stand_while_streams_run(spark, tmp_path):
+    rows = [(str(i), "Atlas", price, "c", 1, "g", f"2026-01-{5 + i:02} 08:00:00") for i, price in enumerate([1.0, 3.0, 3.0, 1.0])]
+    spark.createDataFrame(rows, BOOK_DOCS).write.parquet(str(tmp_path / "books"))
+    running = warn_of_jumps(spark.readStream.schema(BOOK_DOCS).parquet(str(tmp_path / "books")), str(tmp_path / "jumps"), once=False)
+    try:
+        assert standing_warnings(spark, str(tmp_path / "jumps")).count() in (0, 2)
+        deadline = time.time() + 90
+        while standing_warnings(spark, str(tmp_path / "jumps")).count() < 2 and time.time() < deadline:
+            time.sleep(1)
+        assert {row.doc_id for row in standing_warnings(spark, str(tmp_path / "jumps")).collect()} == {"1", "3"}
+    finally:
+        for query in running:
+            query.stop()
+
+
 def test_layout_breaks_are_found_where_they_are(spark):
     rng, rows, breaks = random.Random(8), [], {}
     for site in range(40):

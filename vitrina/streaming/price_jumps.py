@@ -30,7 +30,8 @@ ship_with_udfs()
 
 ENTRY = ("item string, categoria string, day string, version bigint, doc_id string, fecha_captura string, old_valor double, new_valor double, "
          "ends string")
-
+#: Folders of the two logs.
+LOGS = ("within-days", "between-days")
 #: A capture: time, document and price.
 Capture = tuple[str, str, float]
 
@@ -108,6 +109,10 @@ def warn_of_jumps(books: DataFrame, path: str, once: bool = True) -> list[Stream
     document delivered again counts once.
     """
     spark = books.sparkSession
+    # The second stream and readers may look before anything is logged.
+    for log in LOGS:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{log}")
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     first = _logged(counted(books).groupBy("item", "categoria", "day"), _within_days, f"{path}/within-days", f"{path}/progress/within-days", once)
     if once:
         first.awaitTermination()
@@ -121,7 +126,7 @@ def warn_of_jumps(books: DataFrame, path: str, once: bool = True) -> list[Stream
 def standing_warnings(spark: SparkSession, path: str) -> DataFrame:
     """Warnings that no later capture has disproved."""
     found = None
-    for log in ("within-days", "between-days"):
+    for log in LOGS:
         last = (spark.read.schema(ENTRY).parquet(f"{path}/{log}").where("doc_id is not null").groupBy("item", "categoria", "doc_id")
                 .agg(F.max(F.struct("version", "fecha_captura", "old_valor", "new_valor")).alias("last")).where("last.new_valor is not null")
                 .select("item", "categoria", "doc_id", "last.fecha_captura", "last.old_valor", "last.new_valor"))
