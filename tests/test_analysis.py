@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -89,6 +90,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == want
 
 
+def test_common_words_alone_do_not_make_titles_meet(spark):
+    # Made-up titles of six out of forty words: every word is common.
+    rng = random.Random(4)
+    sets = {tuple(sorted(rng.sample([f"w{i}" for i in range(40)], 6))) for _ in range(3000)}
+    rows = spark.createDataFrame([("c", i, list(words)) for i, words in enumerate(sets)], "key string, set long, words array<string>")
+    near = {(a, b) for (a, x), (b, y) in itertools.combinations(enumerate(map(set, sets)), 2) if len(x & y) >= 0.7 * len(x | y)}
+    met = {tuple(row) for row in titles.sets_to_compare(rows, 0.7).collect()}
+    assert near <= met and len(met) < 10 * len(sets)
+
+
 def test_category_model_beats_majority_on_held_out_rows(spark):
     books_df = spark.read.parquet(data_dir("sf0.01") + "/book_docs.parquet")
     predictions, _ = titles.predict_categories(books_df)
