@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.layouts import layout_breaks
 from vitrina.operators.refetching import change_rates, changes_between, divide_fetches
-from vitrina.operators.title_links import link_quality, link_titles
+from vitrina.operators.title_links import _near, link_quality, link_titles
 from vitrina.plans import catalogue_jobs as cj
 from vitrina.plans import stream_jobs as sj
 from vitrina.sources.tables import BOOK_DOCS
@@ -139,3 +139,11 @@ def test_misspelt_titles_are_linked(spark):
     assert linked.where(F.col("title").isin(known[:50]) & (F.col("linked") != F.col("title"))).isEmpty()
     assert linked.where("original is null and linked is not null").count() <= 0.05 * len(unknown)
     assert link_titles(first, first.where("false")).isEmpty() and link_titles(first.where("false"), first).where("linked is not null").isEmpty()
+
+
+def test_keys_of_titles_are_not_broadcast(spark, capsys):
+    titles = spark.createDataFrame([("Atlas",), ("Atlsa",), ("Faro",)], "title string")
+    pairs = _near(titles, titles)
+    pairs.explain()
+    assert "SortMergeJoin [key" in capsys.readouterr().out
+    assert {(row.a, row.b) for row in pairs.collect() if row.a < row.b} == {("Atlas", "Atlsa")}
