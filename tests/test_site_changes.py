@@ -147,3 +147,11 @@ def test_keys_of_titles_are_not_broadcast(spark, capsys):
     pairs.explain()
     assert "SortMergeJoin [key" in capsys.readouterr().out
     assert {(row.a, row.b) for row in pairs.collect() if row.a < row.b} == {("Atlas", "Atlsa")}
+
+
+def test_price_jumps_keep_no_state_per_book(spark, tmp_path):
+    rows = [(f"{i}-{j}", f"Atlas {i}", 1.0 + 2 * j, "c", 1, "g", f"2026-01-0{5 + j} 08:00:00") for i in range(500) for j in range(2)]
+    spark.createDataFrame(rows, BOOK_DOCS).write.parquet(str(tmp_path / "books"))
+    running = warn_of_jumps(spark.readStream.schema(BOOK_DOCS).parquet(str(tmp_path / "books")), str(tmp_path / "jumps"))
+    assert not any(progress.stateOperators for query in running for progress in query.recentProgress)
+    assert standing_warnings(spark, str(tmp_path / "jumps")).count() == 500

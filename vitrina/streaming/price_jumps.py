@@ -3,132 +3,81 @@
 A book's captures are compared in order of their time, however late they
 arrive.  A late capture may disprove an earlier warning, which is then withdrawn.
 
-Two stateful streams share the work, so that a book captured very often isn't
-kept by one task.  The first keeps the captures of a book's day and compares
-them; it passes on the day's first and last one.  The second keeps only those
-and compares each day's start with the end of the day before.  Both log what they
-warn of and withdraw, numbered by how often their group has changed; the
-last entry for a document counts.  The logs are Parquet folders written exactly
-once, so a restarted stream neither loses nor repeats an entry.
+Each micro-batch adds its captures to those kept, compares all captures of the books
+it brings anything of, and logs what it warns of and withdraws; the last entry
+for a document counts.  Captures and log are Parquet folders with one folder a
+batch, which a replay rewrites, so a restarted stream neither loses nor repeats an entry.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vitrina import ship_with_udfs
 from vitrina.functions.values import is_finite, strip_unicode
+from vitrina.operators.sequences import with_previous
+from vitrina.session import materialize
 
-ship_with_udfs()
-
-ENTRY = ("item string, categoria string, day string, version bigint, doc_id string, fecha_captura string, old_valor double, new_valor double, "
-         "ends string")
-#: Folders of the two logs.
-LOGS = ("within-days", "between-days")
-#: A capture: time, document and price.
-Capture = tuple[str, str, float]
-
-
-def jumps(ordered: list[Capture]) -> dict[str, tuple]:
-    """Per document whose price is at least twice or at most half the one before:
-    its time, that price and its own."""
-    return {doc_id: (taken, old, new) for (_, _, old), (taken, doc_id, new) in zip(ordered, ordered[1:]) if new >= 2 * old or 2 * new <= old}
-
-
-def _changes(key: tuple, version: int, before: dict[str, tuple], now: dict[str, tuple]) -> list[tuple]:
-    """Entries for warnings that are new or different, and for withdrawn ones."""
-    return [(*key, version, doc_id, *now.get(doc_id, (None, None, None)), None)
-            for doc_id in sorted(before | now) if before.get(doc_id) != now.get(doc_id)]
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[field.split()[0] for field in ENTRY.split(", ")])
-
+BOOK = ["item", "categoria"]
+#: Columns of the kept captures and of the log; ``version`` is the batch.
+CAPTURES = "item string, categoria string, fecha_captura string, doc_id string, valor double, version bigint"
+WARNINGS = "item string, categoria string, doc_id string, fecha_captura string, old_valor double, new_valor double, version bigint"
 
-def _within_days(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    version, kept = (state.get[0], json.loads(state.get[1])) if state.exists else (0, [])
-    before = [tuple(capture) for capture in kept]
-    arrived = {capture for frame in frames for capture in zip(frame["fecha_captura"], frame["doc_id"], frame["valor"].astype(float))}
-    now = sorted(arrived.union(before))
-    if now == before:
-        return
-    state.update((version + 1, json.dumps(now)))
-    rows = _changes(key, version + 1, jumps(before), jumps(now))
-    ends = [now[0], now[-1]]
-    if not before or ends != [before[0], before[-1]]:
-        rows.append((*key, version + 1, None, None, None, None, json.dumps(ends)))
-    if rows:
-        yield _frame(rows)
 
+def counted(books: DataFrame) -> DataFrame:
+    """Captures with a title, category and time and a finite price above zero."""
+    usable: Column = F.col("item").isNotNull() & F.col("categoria").isNotNull() & F.col("fecha_captura").isNotNull() & is_finite("valor") & (F.col("valor") > 0)
+    return books.where(usable).select(strip_unicode("item").alias("item"), "categoria", "fecha_captura", "doc_id", "valor")
 
-def _day_starts(days: dict[str, list]) -> dict[str, tuple]:
-    """Jumps from the last capture of a day to the first of the next."""
-    ordered, found = [days[day] for day in sorted(days)], {}
-    for (_, (_, last)), (_, (first, _)) in zip(ordered, ordered[1:]):
-        found |= jumps([tuple(last), tuple(first)])
-    return found
 
+def jumps(captures: DataFrame) -> DataFrame:
+    """Captures whose price is at least twice or at most half that of the book's one before."""
+    compared = with_previous(captures, BOOK, ["fecha_captura", "doc_id", "valor"], ["valor"])
+    return (compared.where((F.col("valor") >= 2 * F.col("prev_valor")) | (2 * F.col("valor") <= F.col("prev_valor")))
+            .select(*BOOK, "doc_id", "fecha_captura", F.col("prev_valor").alias("old_valor"), F.col("valor").alias("new_valor")))
 
-def _between_days(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    version, days = (state.get[0], json.loads(state.get[1])) if state.exists else (0, {})
-    before = _day_starts(days)
-    for frame in frames:
-        for day, number, ends in zip(frame["day"], frame["version"], frame["ends"]):
-            if day not in days or days[day][0] < number:
-                days[day] = [int(number), json.loads(ends)]
-    state.update((version + 1, json.dumps(days)))
-    rows = _changes((*key, None), version + 1, before, _day_starts(days))
-    if rows:
-        yield _frame(rows)
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
-def _logged(groups, compare, path: str, checkpoint: str, once: bool) -> StreamingQuery:
-    log = groups.applyInPandasWithState(compare, ENTRY, "version bigint, kept string", "append", GroupStateTimeout.NoTimeout)
-    writer = log.writeStream.format("parquet").outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")).start()
 
-
-def counted(books: DataFrame) -> DataFrame:
-    """Captures with a title, category and time and a finite price above zero."""
-    usable: Column = F.col("item").isNotNull() & F.col("categoria").isNotNull() & F.col("fecha_captura").isNotNull() & is_finite("valor") & (F.col("valor") > 0)
-    return books.where(usable).select(strip_unicode("item").alias("item"), "categoria", F.substring("fecha_captura", 1, 10).alias("day"), "fecha_captura", "doc_id", "valor")
+def _standing(log: DataFrame) -> DataFrame:
+    return (log.groupBy(*BOOK, "doc_id").agg(F.max(F.struct("version", "fecha_captura", "old_valor", "new_valor")).alias("last"))
+            .where("last.new_valor is not null").select(*BOOK, "doc_id", "last.fecha_captura", "last.old_valor", "last.new_valor"))
 
 
 def warn_of_jumps(books: DataFrame, path: str, once: bool = True) -> list[StreamingQuery]:
-    """Start both streams over a stream of book documents; logs and progress go
-    to ``path``.
+    """Start warning over a stream of book documents; captures, log and progress
+    go to ``path``.
 
-    With ``once`` they take what is there, one after the other, and end.  A
-    document delivered again counts once.
+    With ``once`` the stream takes what is there and ends.  A document delivered
+    again counts once.
     """
+    def compare(batch: DataFrame, version: int) -> None:
+        spark = batch.sparkSession
+        batch.withColumn("version", F.lit(version).cast("bigint")).write.mode("overwrite").parquet(f"{path}/captures/{version}")
+        touched = _read(spark, f"{path}/captures/{version}", CAPTURES).select(*BOOK).distinct()
+        kept = _read(spark, f"{path}/captures", CAPTURES).where(F.col("version") <= version).drop("version")
+        now = materialize(jumps(kept.join(touched, BOOK, "left_semi").distinct()))
+        before = _standing(_read(spark, f"{path}/warnings", WARNINGS).where(F.col("version") < version).join(touched, BOOK, "left_semi"))
+        gone = before.join(now, [*BOOK, "doc_id"], "left_anti").select(*BOOK, "doc_id", *(F.lit(None).alias(name) for name in ("fecha_captura", "old_valor", "new_valor")))
+        # Stored first: a replay replaces files that the log is read from.
+        entries = materialize(now.subtract(before).union(gone).withColumn("version", F.lit(version).cast("bigint")))
+        entries.write.mode("overwrite").parquet(f"{path}/warnings/{version}")
+
     spark = books.sparkSession
-    # The second stream and readers may look before anything is logged.
-    for log in LOGS:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{log}")
+    # Readers may look before anything is logged.
+    for name in ("captures", "warnings"):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}")
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
-    first = _logged(counted(books).groupBy("item", "categoria", "day"), _within_days, f"{path}/within-days", f"{path}/progress/within-days", once)
-    if once:
-        first.awaitTermination()
-    ends = spark.readStream.schema(ENTRY).parquet(f"{path}/within-days").where("ends is not null")
-    second = _logged(ends.groupBy("item", "categoria"), _between_days, f"{path}/between-days", f"{path}/progress/between-days", once)
+    writer = counted(books).writeStream.foreachBatch(compare).option("checkpointLocation", f"{path}/progress/jumps")
+    query = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")).start()
     if once:
-        second.awaitTermination()
-    return [first, second]
+        query.awaitTermination()
+    return [query]
 
 
 def standing_warnings(spark: SparkSession, path: str) -> DataFrame:
     """Warnings that no later capture has disproved."""
-    found = None
-    for log in LOGS:
-        last = (spark.read.schema(ENTRY).parquet(f"{path}/{log}").where("doc_id is not null").groupBy("item", "categoria", "doc_id")
-                .agg(F.max(F.struct("version", "fecha_captura", "old_valor", "new_valor")).alias("last")).where("last.new_valor is not null")
-                .select("item", "categoria", "doc_id", "last.fecha_captura", "last.old_valor", "last.new_valor"))
-        found = last if found is None else found.union(last)
-    return found
+    return _standing(_read(spark, f"{path}/warnings", WARNINGS))
