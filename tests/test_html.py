@@ -1,8 +1,12 @@
 """The page parser on small hand-written pages, including broken markup."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from vitrina.functions.html import digest_page, parse_html, resolve
+from vitrina.functions.page_udf import _digest_batch
 
 BASE = "https://shop.example/cat/a/page-2.html"
 
@@ -119,3 +123,17 @@ def test_deep_nesting_takes_time_in_line_with_size():
     assert digest_page(BASE, "<p>" * 100_000 + "<b>" * 100_000)["cards"] == []
     # Searching all open elements for each tag would take many minutes.
     assert time.monotonic() - start < 60
+
+
+def test_parsing_many_pages_holds_few_at_once():
+    # Made-up pages with cards.
+    card = "<article class='product_pod'><h3><a title='{0}' href='x'>{0}</a></h3><p class='price_color'>£{0}</p></article>"
+    htmls = pa.array(["".join(card.format(i * 10 + j) for j in range(10)) for i in range(1500)] + [None])
+    urls = pa.array([f"http://a/{i}" for i in range(1501)])
+    _digest_batch(urls[:1], htmls[:1])
+    tracemalloc.start()
+    found = _digest_batch(urls, htmls)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[1499]["cards"][9]["title"].as_py() == "14999" and len(found) == 1501 and len(_digest_batch(urls[:0], htmls[:0])) == 0
+    assert peak < 4_000_000
