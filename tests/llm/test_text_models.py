@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from vitrina.llm import perplexity
 from vitrina.llm.decontamination import find_leaks
 from vitrina.llm.licences import LICENCES, align, find_licences, increasing
 from vitrina.llm.perplexity import discounts, score_documents
@@ -15,7 +16,10 @@ def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()), None]
 
 
-def test_scores_equal_a_plain_kneser_ney_model(spark, tmp_path):
+@pytest.mark.parametrize("group_tokens", [perplexity.GROUP_TOKENS, 150])
+def test_scores_equal_a_plain_kneser_ney_model(spark, tmp_path, monkeypatch, group_tokens):
+    # With small groups, frequent words are divided among them.
+    monkeypatch.setattr(perplexity, "GROUP_TOKENS", group_tokens)
     rows = [(i, prose(i % 37, 30 + i % 11, "abcde")) for i in range(150)] + [(900, None), (901, "never seen before"), (902, "")]
     found = by_id(score_documents(docs(spark, rows), str(tmp_path)))
     training = [tokens(text) for i, text in rows if not found[i].held_out]
@@ -48,6 +52,12 @@ def test_scores_equal_a_plain_kneser_ney_model(spark, tmp_path):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(text), sum(b in words for b in text), size)
 
 
+def test_a_model_takes_few_bytes_a_word(spark, tmp_path):
+    rows = [(i, prose(i, 3000)) for i in range(60)]
+    score_documents(docs(spark, rows), str(tmp_path)).collect()
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()) < 20 * 60 * 3000
+
+
 def test_scores_without_documents(spark):
     assert score_documents(docs(spark, []), scratch_dir(spark, "empty-model")).count() == 0
 
