@@ -332,7 +332,8 @@ def _probabilities(model: Model, triples: Triples) -> np.ndarray:
     middle = interpolated(seen, model.discounts, words.read(model.weights, before, "total", "i8"), words.read(model.weights, before, "mass", "f4"), low)
     total, mass = (np.bincount(triples.at, values, len(triples.contexts))[triples.at]
                    for values in (triples.counts, np.array(model.triple_discounts)[np.minimum(triples.counts, 3)]))
-    return interpolated(triples.counts, model.triple_discounts, total, mass, middle[at])
+    # Like all masses, these have single precision.
+    return interpolated(triples.counts, model.triple_discounts, total, mass.astype("f4"), middle[at])
 
 
 def _joined(tokens: int):
@@ -342,7 +343,7 @@ def _joined(tokens: int):
         sums = np.concatenate([part.flatten().to_numpy() for part in rows["sums"].chunks])
         facts = dict(zip([field.name for field in texts.type], texts.flatten()))
         return pa.table({name: facts[name] for name in ("doc_id", "held_out", "n_tokens", "n_known")} | {
-            "train_tokens": np.full(len(texts), tokens), "base_score": facts["base_score"], "score": sums.reshape(-1, len(texts)).sum(0, np.float64)})
+            "train_tokens": np.full(len(texts), tokens), "base_score": facts["base_score"], "score": sums.reshape(-1, len(texts)).sum(0)})
     return join
 
 
@@ -350,7 +351,7 @@ def score_texts(spark: SparkSession, model: Model, kind: str) -> DataFrame:
     """Scores of the texts that ``model`` keeps; see ``score_documents``."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def summed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.nulls(len(sums), texts), pa.array([part.astype(np.float32) for part in sums.values()])],
+            return pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.nulls(len(sums), texts), pa.array(list(sums.values()))],
                                               ["chunk", "texts", "sums"])
 
         sums, held = {}, 0
@@ -369,7 +370,7 @@ def score_texts(spark: SparkSession, model: Model, kind: str) -> DataFrame:
                     held += row["size"]
                 sums[row["chunk"]] += np.bincount(text, values, row["size"])
             whole = table.filter(pc.greater(pc.list_value_length(table["texts"]), 0)).select(["chunk", "texts"])
-            yield from whole.append_column("sums", pa.nulls(len(whole), pa.list_(pa.float32()))).to_batches()
+            yield from whole.append_column("sums", pa.nulls(len(whole), pa.list_(pa.float64()))).to_batches()
             if held > FLUSH_TEXTS:
                 yield summed()
                 sums, held = {}, 0
@@ -377,7 +378,7 @@ def score_texts(spark: SparkSession, model: Model, kind: str) -> DataFrame:
             yield summed()
 
     parts = max(model.groups, default=0) + 1
-    return (spark.range(0, parts, 1, min(parts, shuffle_partitions(spark))).mapInArrow(score, f"chunk bigint, texts {_texts(kind)}, sums array<float>")
+    return (spark.range(0, parts, 1, min(parts, shuffle_partitions(spark))).mapInArrow(score, f"chunk bigint, texts {_texts(kind)}, sums array<double>")
             .groupBy("chunk").applyInArrow(_joined(model.words.tokens), f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                                                                         "base_score double, score double"))
 
