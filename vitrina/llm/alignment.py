@@ -34,9 +34,9 @@ RANGE = 200_000
 #: Ranges joined at once in the tree.
 FAN_IN = 8
 #: Tokens whose links are worked out at once.
-TOKENS = 200_000
+TOKENS = 50_000
 #: Links held in a worker before it hands on its counts.
-FLUSH_LINKS = 500_000
+FLUSH_LINKS = 250_000
 #: Ids of a vocabulary lie below this.
 IDS = 1 << 21
 
