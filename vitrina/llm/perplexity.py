@@ -28,8 +28,10 @@ from vitrina.session import scratch_dir, shuffle_partitions
 
 #: The token that ends a text; as context it also stands for the start.
 END = 1
-#: Tokens that a worker holds before it hands them on.
+#: Tokens counted in a worker before it hands its counts on.
 FLUSH_TOKENS = 1_000_000
+#: Tokens whose triples a worker holds before it hands them on.
+CHUNK_TOKENS = 400_000
 #: Tokens of a group, on average; words found more often are divided among groups.
 GROUP_TOKENS = 2_000_000
 #: Texts whose sums a worker holds.
@@ -176,6 +178,7 @@ def _sender(words: Vocabulary, groups: int):
 
         def sent() -> pa.RecordBatch:
             before, last, text = (np.concatenate(column) for column in zip(*triples))
+            triples.clear()
             # ``before`` is the word just before, ``last`` the one before that and the word itself.
             spread = mix(before.astype(np.uint64)) + np.where(np.isin(before, words.frequent), mix((last >> 32).astype(np.uint64)), np.uint64(0))
             group = (spread % np.uint64(groups)).astype(np.int64)
@@ -204,7 +207,7 @@ def _sender(words: Vocabulary, groups: int):
             facts.append([batch["doc_id"], batch["held_out"], pa.array(np.diff(starts)), pa.array(np.add.reduceat((counts > 0).astype(np.int64), starts[:-1])),
                           pa.array(np.add.reduceat(base, starts[:-1]))])
             held, size = held + batch.num_rows, size + len(ids)
-            if size > FLUSH_TOKENS:
+            if size > CHUNK_TOKENS:
                 yield sent()
                 triples, facts, held, size, chunk = [], [], 0, 0, chunk + 1
         if triples:
