@@ -2,10 +2,12 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from vitrina.llm.alignment import align, byte_ranges, describe_alignment
+from vitrina.llm import alignment
+from vitrina.llm.alignment import Alignment, align, byte_ranges, describe_alignment
 from vitrina.llm.subwords import byte_level_tokenizer, piece_tokenizer, piece_tokens, tokenizer_file
 from vitrina.session import scratch_dir
 from tests.llm.helpers import docs, prose
@@ -77,3 +79,26 @@ def test_repeated_rows_and_no_rows(spark, plain_groups):
     rows = describe_alignment(align(docs(spark, [(1, text), (1, text), (None, text)])), scratch_dir(spark, "links")).collect()
     assert {tuple(row)[1:] for row in rows} == set(plain_rows([text] * 3, plain_groups)) and len(rows) == 3
     assert describe_alignment(align(docs(spark, [])), scratch_dir(spark, "links")).count() == 0
+
+
+@pytest.mark.parametrize("range_chars", [200_000, 60])
+def test_documents_are_described_without_handing_on_their_tokens(spark, plain_groups, range_chars):
+    texts = [*TEXTS, *(prose(i, 30) for i in range(20)), "end \n", "\u3000wide\u3000 spaces\u00a0 é à", "x\x1c y\x85 z  ", prose(3, 30)]
+    aligned = Alignment(docs(spark, list(enumerate(texts))), range_chars=range_chars)
+    assert not any(kind.startswith("array") for _, kind in aligned.short.dtypes)
+    found = sorted(map(tuple, describe_alignment(aligned, scratch_dir(spark, "links")).collect()))
+    assert [row[1:] for row in found] == list(plain_rows(texts, plain_groups))
+
+
+def test_forgotten_words_are_aligned_again(monkeypatch):
+    parts = [" " + text if text else None for text in [*TEXTS, *(prose(i % 7, 30) for i in range(20))]]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(parts)), "part": parts})
+
+    def rows():
+        return [row for found in alignment._token_rows(alignment._spelled_texts(iter([batch]), None)) for row in found.to_pylist()]
+
+    expected = rows()
+    monkeypatch.setattr(alignment, "TEXT_BYTES", 300)
+    assert rows() == expected
+    monkeypatch.setattr(alignment, "WORD_CHARS", 500)
+    assert rows() == expected
